@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import MONEY, RECHARGE_SERVICE, SUCCESS_CODE
-from rechargeflow.operators.records import classified_log, classify, decode
+from rechargeflow.operators.records import CLASSIFIED_LOG_CTE, classified_log, classify, decode
 from rechargeflow.operators.rejects import fail_on_reject
 
 FACT_COLUMNS = (
@@ -107,3 +107,43 @@ __all__ = [
     "classify",
     "decode",
 ]
+
+
+# Reference SQL (DuckDB) for the fact table: ``facts`` is a CTE with the same
+# columns as :func:`fact_table`.
+FACTS_CTE = CLASSIFIED_LOG_CTE + r""",
+facts as (
+  select topic, "partition", "offset", "timestamp", request_id,
+    substr(request_id, 1, 8) as day, substr(request_id, 9, 2) as hour, substr(request_id, 11, 2) as minute,
+    province_code,
+    (result_code = '0000')::bigint as succ,
+    case when result_code = '0000' then fee else 0 end::decimal(18,2) as money,
+    case when result_code = '0000' then epoch_ms(notify_wall) - epoch_ms(request_wall) else 0 end::bigint as cost_ms,
+    result_code, fee, receive_notify_time,
+    (epoch_ms(notify_wall) - epoch_ms(request_wall))::bigint as latency_ms,
+    request_wall, notify_wall
+  from classified_log
+  where recharge and reason is null
+)
+"""
+
+RECHARGE_FACTS_SQL = FACTS_CTE + """
+select topic, "partition", "offset", request_id, day, hour, minute, province_code, succ, money, cost_ms from facts
+"""
+
+SUCCESS_MEASURES_SQL = FACTS_CTE + """
+select topic, "partition", "offset", result_code, succ, fee, money, latency_ms, cost_ms from facts
+"""
+
+REQUEST_TIME_KEYS_SQL = FACTS_CTE + """
+select topic, "partition", "offset", request_id, day, hour, minute from facts
+"""
+
+REQUEST_LATENCY_SQL = FACTS_CTE + """
+select topic, "partition", "offset", substr(request_id, 1, 17) as request_time,
+       receive_notify_time as notify_time, latency_ms from facts
+"""
+
+BATCH_ORDER_COUNT_SQL = FACTS_CTE + """
+select count(*)::bigint as orders from facts
+"""

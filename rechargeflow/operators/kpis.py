@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import MONEY_SUM
+from rechargeflow.operators.facts import FACTS_CTE
 from rechargeflow.sources.dimension import province_lookup
 
 FAMILY_COLUMNS = ("family", "day", "hour", "minute", "province", "total", "succ", "money", "cost_ms")
@@ -158,3 +159,57 @@ def family(rows: DataFrame, name: str) -> DataFrame:
         "minute": ("day", "hour", "minute", "succ", "money"),
     }[name]
     return rows.where(F.col("family") == name).select(*columns)
+
+
+# Reference SQL (DuckDB) for the KPI tables, over the fact CTE.
+DAILY_OVERVIEW_SQL = FACTS_CTE + """
+select day, count(*)::bigint as total, sum(succ)::bigint as succ,
+       sum(money)::decimal(28,2) as money, sum(cost_ms)::bigint as cost_ms
+from facts group by day
+"""
+
+DAILY_SUCCESS_SQL = FACTS_CTE + "select day, sum(succ)::bigint as succ from facts group by day"
+
+DAILY_AMOUNT_SQL = FACTS_CTE + "select day, sum(money)::decimal(28,2) as money from facts group by day"
+
+DAILY_LATENCY_SQL = FACTS_CTE + "select day, sum(cost_ms)::bigint as cost_ms from facts group by day"
+
+HOURLY_ORDERS_SQL = FACTS_CTE + """
+select day, hour, count(*)::bigint as total, sum(succ)::bigint as succ from facts group by day, hour
+"""
+
+MINUTE_KPIS_SQL = FACTS_CTE + """
+select day, hour, minute, sum(succ)::bigint as succ, sum(money)::decimal(28,2) as money
+from facts group by day, hour, minute
+"""
+
+NAMED_FACTS_CTE = FACTS_CTE + """,
+named_facts as (
+  select f.*, coalesce(p.province_name, f.province_code) as province
+  from facts f left join province_codes p on p.province_code = f.province_code
+)
+"""
+
+PROVINCE_NAMES_SQL = NAMED_FACTS_CTE + """
+select distinct province_code, province from named_facts
+"""
+
+PROVINCE_SUCCESS_SQL = NAMED_FACTS_CTE + """
+select day, province, sum(succ)::bigint as succ from named_facts group by day, province
+"""
+
+ALL_KPIS_SQL = NAMED_FACTS_CTE + """
+select 'daily' as family, day, null as hour, null as minute, null as province,
+       count(*)::bigint as total, sum(succ)::bigint as succ, sum(money)::decimal(28,2) as money,
+       sum(cost_ms)::bigint as cost_ms
+from named_facts group by day
+union all
+select 'hourly', day, hour, null, null, count(*)::bigint, sum(succ)::bigint, null, null
+from named_facts group by day, hour
+union all
+select 'province', day, null, null, province, null, sum(succ)::bigint, null, null
+from named_facts group by day, province
+union all
+select 'minute', day, hour, minute, null, null, sum(succ)::bigint, sum(money)::decimal(28,2), null
+from named_facts group by day, hour, minute
+"""

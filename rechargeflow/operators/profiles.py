@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import LOCAL_UTC_OFFSET, micros
+from rechargeflow.operators.facts import FACTS_CTE
 from rechargeflow.sources.dimension import bounded_broadcast
 
 
@@ -85,3 +86,29 @@ def latency_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the exact profiles (the approximate ones have none).
+REPEATED_REQUESTS_SQL = FACTS_CTE + """
+select request_id, count(*)::bigint as copies, sum(succ)::bigint as successes,
+       count(distinct result_code)::bigint as results
+from facts group by request_id having count(*) >= 2
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = FACTS_CTE + """
+select day, count(*)::bigint as facts,
+  sum((epoch_us("timestamp") > (epoch_ms(date_trunc('minute', request_wall)) + 60000 - 28800000 + 600000) * 1000)::bigint)::bigint
+    as late_facts,
+  max((epoch_us("timestamp") - (epoch_ms(request_wall) - 28800000) * 1000) // 1000)::bigint as max_delay_ms
+from facts group by day
+"""
+
+UNKNOWN_PROVINCE_CODES_SQL = FACTS_CTE + """
+select province_code, count(*)::bigint as facts, sum(succ)::bigint as succ
+from facts where province_code not in (select province_code from province_codes)
+group by province_code
+"""
+
+RESULT_CODE_COUNTS_SQL = FACTS_CTE + """
+select day, result_code, count(*)::bigint as orders from facts group by day, result_code
+"""

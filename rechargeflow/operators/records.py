@@ -92,3 +92,72 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
 
 def classified_log(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
     return classify(decode(log), service)
+
+
+# Reference SQL (DuckDB dialect) for the decoding and classification above,
+# written from the column rules rather than from Spark's JSON reader; the
+# tests run it over the same tables and compare. ``classified_log`` is a CTE
+# over ``topup_log``; the other queries build on it.
+CLASSIFIED_LOG_CTE = r"""
+with src as (
+  select topic, "partition", "offset", "timestamp", value,
+         coalesce(case when json_valid(value) then json_type(value) = 'OBJECT' end, false) as ok
+  from topup_log
+),
+decoded as (
+  select *,
+    case when ok then json_extract_string(value, '$.serviceName') end as service_name,
+    case when ok then json_extract_string(value, '$.requestId') end as request_id,
+    case when ok then json_extract_string(value, '$.receiveNotifyTime') end as receive_notify_time,
+    case when ok then json_extract_string(value, '$.bussinessRst') end as result_code,
+    case when ok then
+      case when json_type(value, '$.chargefee') = 'DOUBLE'
+           then regexp_extract(value, '"chargefee"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
+           else json_extract_string(value, '$.chargefee') end
+    end as charge_fee,
+    case when ok then json_extract_string(value, '$.provinceCode') end as province_code
+  from src
+),
+parsed as (
+  select *,
+    coalesce(lower(service_name) = 'rechargenotifyreq', false) as recharge,
+    case when regexp_full_match(substr(request_id, 1, 17), '[0-9]{17}')
+         then try_strptime(substr(request_id, 1, 14), '%Y%m%d%H%M%S')
+              + to_milliseconds(cast(substr(request_id, 15, 3) as integer)) end as request_wall,
+    case when regexp_full_match(receive_notify_time, '[0-9]{17}')
+         then try_strptime(substr(receive_notify_time, 1, 14), '%Y%m%d%H%M%S')
+              + to_milliseconds(cast(substr(receive_notify_time, 15, 3) as integer)) end as notify_wall,
+    case when regexp_full_match(charge_fee, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         then try_cast(charge_fee as decimal(18,2)) end as fee
+  from decoded
+),
+classified_log as (
+  select *,
+    case when not ok then 'bad_json'
+         when service_name is null then 'missing_service'
+         when not recharge then null
+         when charge_fee is not null and fee is null then 'bad_fee'
+         when request_wall is null then 'bad_request_id'
+         when notify_wall is null then 'bad_notify_time'
+         when result_code is null then 'missing_result'
+         when result_code = '0000' and charge_fee is null then 'missing_fee'
+         when province_code is null then 'missing_province'
+    end as reason
+  from parsed
+)
+"""
+
+DECODE_LOGS_SQL = CLASSIFIED_LOG_CTE + """
+select topic, "partition", "offset", not ok as corrupt, service_name, request_id,
+       receive_notify_time, result_code, charge_fee, province_code
+from classified_log
+"""
+
+FILTER_SERVICE_SQL = CLASSIFIED_LOG_CTE + """
+select topic, "partition", "offset", service_name from classified_log where ok and recharge
+"""
+
+SERVICE_COUNTS_SQL = CLASSIFIED_LOG_CTE + """
+select service_name, count(*)::bigint as records, lower(service_name) = 'rechargenotifyreq' as recharge
+from classified_log where ok and service_name is not null group by service_name
+"""

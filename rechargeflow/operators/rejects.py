@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import RECHARGE_SERVICE
-from rechargeflow.operators.records import classified_log
+from rechargeflow.operators.records import CLASSIFIED_LOG_CTE, classified_log
 
 
 def rejects_of(classified: DataFrame, *keys: str) -> DataFrame:
@@ -38,3 +38,14 @@ def fail_on_reject(classified: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("reason").isNotNull(), F.raise_error(message)).cast("string"),
     )
+
+
+# Reference SQL (DuckDB) for the reject queries, built on the classification CTE.
+REJECTED_RECORDS_SQL = CLASSIFIED_LOG_CTE + """
+select topic, "partition", "offset", reason, value from classified_log where reason is not null
+"""
+
+REJECTS_BY_REASON_SQL = CLASSIFIED_LOG_CTE + """
+select topic, reason, count(*)::bigint as records
+from classified_log where reason is not null group by topic, reason
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import BAND_BOUNDS, LOCAL_UTC_OFFSET, MONEY_SUM, MONEY_WIDE, epoch_micros
+from rechargeflow.operators.facts import FACTS_CTE
+from rechargeflow.operators.kpis import NAMED_FACTS_CTE
 from rechargeflow.functions.times import (
     epoch_minute_label,
     local_epoch_minute,
@@ -176,3 +178,79 @@ __all__ = [
     "hourly_success_ratio",
     "local_epoch_minute",
 ]
+
+
+# Reference SQL (DuckDB) for the reports; the parameters are those the batch
+# jobs use by default.
+MINUTE_POINTS_SQL = FACTS_CTE + """
+select day || hour || minute as label, sum(succ)::bigint as counts, trunc(sum(money))::bigint as amount
+from facts group by day, hour, minute
+"""
+
+PROVINCE_DISTRIBUTION_SQL = NAMED_FACTS_CTE + """
+select province as name, sum(succ)::bigint as value
+from named_facts where day = '20250607' group by province
+"""
+
+PROVINCE_BANDS_SQL = NAMED_FACTS_CTE + """
+select province, succ,
+  (case when succ >= 10000 then 10000 when succ >= 5000 then 5000 when succ >= 1000 then 1000
+        when succ >= 1 then 1 when succ >= 0 then 0 end)::bigint as band_low,
+  (case when succ >= 10000 then null when succ >= 5000 then 9999 when succ >= 1000 then 4999
+        when succ >= 1 then 999 when succ >= 0 then 0 end)::bigint as band_high
+from (select province, sum(succ)::bigint as succ from named_facts where day = '20250607' group by province)
+"""
+
+MINUTE_LOOKUP_SQL = FACTS_CTE + """
+select sum(money)::decimal(38,2) as money, sum(succ)::bigint as counts
+from facts where day = '20250607' and hour = '21' and minute = '00'
+"""
+
+TRAILING_MINUTES_SQL = FACTS_CTE + """,
+frame as (
+  select (i + 1)::integer as pos,
+         strftime(timestamp '2025-06-07 21:00:00' - to_minutes(9 - i), '%Y%m%d%H%M') as label
+  from range(10) t(i)
+),
+points as (
+  select day || hour || minute as label, sum(succ)::bigint as counts, trunc(sum(money))::bigint as amount
+  from facts group by day, hour, minute
+)
+select f.pos, f.label, coalesce(p.counts, 0)::bigint as counts, coalesce(p.amount, 0)::bigint as amount
+from frame f left join points p on p.label = f.label
+"""
+
+LIVE_MINUTE_REPORT_SQL = FACTS_CTE + """,
+frame as (
+  select (i + 1)::integer as pos,
+         strftime(timestamp '2025-06-07 21:00:00' - to_minutes(9 - i), '%Y%m%d%H%M') as label
+  from range(10) t(i)
+),
+points as (
+  select day || hour || minute as label, sum(succ)::bigint as counts, trunc(sum(money))::bigint as amount
+  from facts where "timestamp" <= timestamptz '2025-06-07 21:00:30+08:00'
+  group by day, hour, minute
+)
+select f.pos, f.label, coalesce(p.counts, 0)::bigint as counts, coalesce(p.amount, 0)::bigint as amount
+from frame f left join points p on p.label = f.label
+"""
+
+DAY_MINUTE_SERIES_SQL = FACTS_CTE + """,
+mk as (
+  select day, hour, minute, sum(succ)::bigint as succ, sum(money)::decimal(28,2) as money
+  from facts group by day, hour, minute
+),
+grid as (
+  select d.day, lpad((m // 60)::varchar, 2, '0') as hour, lpad((m % 60)::varchar, 2, '0') as minute
+  from (select distinct day from mk) d, range(1440) t(m)
+)
+select g.day, g.hour, g.minute, g.day || g.hour || g.minute as label,
+       coalesce(mk.succ, 0)::bigint as succ, coalesce(mk.money, 0)::decimal(28,2) as money
+from grid g left join mk on mk.day = g.day and mk.hour = g.hour and mk.minute = g.minute
+"""
+
+HOURLY_SUCCESS_RATIO_SQL = FACTS_CTE + """
+select day, hour, count(*)::bigint as total, sum(succ)::bigint as succ,
+       sum(succ)::double / count(*) as ratio
+from facts group by day, hour
+"""

@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rechargeflow.config import BAND_BOUNDS, RECHARGE_SERVICE
+from rechargeflow.config import BAND_BOUNDS, KPI_TTL, LIVE_GROUP, LOG_TOPICS, RECHARGE_SERVICE, V1_PREFIX
 from rechargeflow.operators import facts as fact_ops
-from rechargeflow.operators import kpis, profiles, records, rejects, reports
+from rechargeflow.operators import kpis, kv_store, landing, offsets, profiles, records, rejects, reports, retention
 from rechargeflow.plans.inputs import Inputs
 
 DEFAULT_DAY = "20250607"
@@ -162,3 +163,97 @@ def approx_distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.latency_quantiles(Inputs(spark, tables_dir).facts())
+
+
+# --- retention and the key-value store -------------------------------------
+
+DEFAULT_RETENTION_AS_OF = "2025-06-10T00:00:00+08:00"
+DEFAULT_STORE_DAY = "20250601"
+DEFAULT_STORE_AS_OF = "2025-06-02T12:00:00+08:00"
+
+
+def kpi_retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RETENTION_AS_OF, ttl=KPI_TTL) -> DataFrame:
+    return retention.kpi_retention(Inputs(spark, tables_dir).facts(), as_of, ttl)
+
+
+def retained_kpis(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RETENTION_AS_OF, ttl=KPI_TTL) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return retention.retained_kpis(i.facts(), i.provinces(), as_of, ttl)
+
+
+def province_map_report(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, as_of=None, ttl=KPI_TTL, bounds=BAND_BOUNDS
+) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return retention.province_map_report(i.facts(), i.provinces(), day, as_of, ttl, bounds)
+
+
+def export_key_values(spark: SparkSession, tables_dir: str, prefix: str = V1_PREFIX) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return kv_store.export_key_values(kpis.all_kpis(i.facts(), i.provinces()), prefix)
+
+
+def store_expiry(spark: SparkSession, tables_dir: str, as_of=DEFAULT_STORE_AS_OF, ttl=KPI_TTL) -> DataFrame:
+    return kv_store.store_expiry(Inputs(spark, tables_dir).kv_snapshot(), as_of, ttl)
+
+
+def store_readback(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_STORE_DAY, as_of=DEFAULT_STORE_AS_OF, ttl=KPI_TTL
+) -> DataFrame:
+    return kv_store.store_readback(Inputs(spark, tables_dir).kv_snapshot(), day, as_of, ttl)
+
+
+def store_minute_lookup(
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = DEFAULT_STORE_DAY,
+    hhmm: str = DEFAULT_HHMM,
+    as_of=DEFAULT_STORE_AS_OF,
+    ttl=KPI_TTL,
+) -> DataFrame:
+    return kv_store.store_minute_lookup(Inputs(spark, tables_dir).kv_snapshot(), day, hhmm, as_of, ttl)
+
+
+def store_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kv_store.store_consistency_check(Inputs(spark, tables_dir).kv_snapshot())
+
+
+def kv_store_sync(spark: SparkSession, tables_dir: str, as_of=None, ttl=KPI_TTL) -> DataFrame:
+    """``as_of`` defaults to the latest bus timestamp of the log (one scalar)."""
+    i = Inputs(spark, tables_dir)
+    log = i.log()
+    if as_of is None:
+        as_of = log.agg(F.max("timestamp")).first()[0]
+    return kv_store.kv_store_sync(i.kv_snapshot(), fact_ops.fact_table(log), i.provinces(), as_of, ttl)
+
+
+# --- consumer positions --------------------------------------------------------
+
+
+def log_stream(spark: SparkSession, tables_dir: str, topics=LOG_TOPICS) -> DataFrame:
+    """The bus records of ``topics`` as a batch (the streaming form is in
+    :mod:`rechargeflow.streaming`)."""
+    return Inputs(spark, tables_dir).log(topics)
+
+
+def resume_from_offsets(spark: SparkSession, tables_dir: str, group_id: str = LIVE_GROUP, topics=LOG_TOPICS) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return offsets.resume_from_offsets(i.log(), i.ledger(), group_id, topics)
+
+
+def offset_ledger(spark: SparkSession, tables_dir: str, group_id: str = LIVE_GROUP, topics=LOG_TOPICS) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    consumed = offsets.resume_from_offsets(i.log(), i.ledger(), group_id, topics)
+    return offsets.offset_ledger(i.ledger(), consumed, group_id)
+
+
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return offsets.consumer_lag(i.log(), i.ledger())
+
+
+# --- landing files ---------------------------------------------------------------
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_file_audit(Inputs(spark, tables_dir).landing())

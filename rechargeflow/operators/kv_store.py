@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rechargeflow.config import KPI_TTL, LOCAL_UTC_OFFSET, MONEY_WIDE, V1_PREFIX, epoch_micros, micros
 from rechargeflow.functions.money import money_text
-from rechargeflow.operators.kpis import CUBE_KEYS, with_province_name
+from rechargeflow.operators.kpis import CUBE_KEYS, NAMED_FACTS_CTE, with_province_name
 from rechargeflow.operators.retention import _bucketed_cube, last_runs, visible_since
 
 # Store values are read with enough scale for the float noise they carry.
@@ -308,3 +308,118 @@ def kv_store_sync(
     return out.join(key_runs.select("key", "last_write_us"), "key").select(
         "key", "field", "value", F.timestamp_micros("last_write_us").alias("last_write")
     )
+
+
+# Reference SQL (DuckDB) for the store queries, with the batch jobs' default
+# parameters (day 20250601, minute 2100, as of 2025-06-02 12:00 at +08:00).
+_STORE_VISIBLE = "(epoch_us(timestamptz '2025-06-02 12:00:00+08:00') - epoch_us(last_write) <= 172800000000)"
+
+STORE_EXPIRY_SQL = f"""
+select key, field, value, last_write from kpi_store where key like 'succ-%' or {_STORE_VISIBLE}
+"""
+
+STORE_READBACK_SQL = f"""
+select field as name, round(value::decimal(38,8))::bigint as value
+from kpi_store where key = 'C-20250601' and {_STORE_VISIBLE}
+"""
+
+STORE_MINUTE_LOOKUP_SQL = f"""
+select max(case when field = 'M:2100' then value::decimal(38,8) end)::decimal(38,2) as money,
+       round(max(case when field = 'C:2100' then value::decimal(38,8) end))::bigint as counts
+from kpi_store where key = 'D-20250601' and {_STORE_VISIBLE}
+"""
+
+STORE_CONSISTENCY_CHECK_SQL = """
+with parsed as (
+  select case when key like 'succ-%' then 'succ-' else split_part(key, '-', 1) end as family,
+         case when key like 'succ-%' then substr(key, 6) else split_part(key, '-', 2) end as day,
+         field, try_cast(value as decimal(38,8)) as x
+  from kpi_store
+),
+per_day as (
+  select day,
+    max(case when family = 'A' and field = 'total' then x end) as a_total,
+    max(case when family = 'A' and field = 'succ' then x end) as a_succ,
+    max(case when family = 'A' and field = 'money' then x end) as a_money,
+    coalesce(sum(case when family = 'B' and field like 'T:%' then x end), 0) as hours_total,
+    coalesce(sum(case when family = 'B' and field like 'S:%' then x end), 0) as hours_succ,
+    coalesce(sum(case when family = 'C' then x end), 0) as provinces_succ,
+    coalesce(sum(case when family = 'D' and field like 'C:%' then x end), 0) as minutes_succ,
+    coalesce(sum(case when family = 'D' and field like 'M:%' then x end), 0) as minutes_money,
+    coalesce(sum(case when family = 'succ-' then x end), 0) as v1_succ
+  from parsed group by day having bool_or(family = 'A')
+),
+checks as (
+  select day, 'hours_total' as "check", a_total as expected, hours_total as actual from per_day
+  union all select day, 'hours_succ', a_succ, hours_succ from per_day
+  union all select day, 'provinces_succ', a_succ, provinces_succ from per_day
+  union all select day, 'minutes_succ', a_succ, minutes_succ from per_day
+  union all select day, 'minutes_money', a_money, minutes_money from per_day
+  union all select day, 'v1_succ', a_succ, v1_succ from per_day
+)
+select day, "check", expected::decimal(38,2) as expected, actual::decimal(38,2) as actual,
+       coalesce(expected::decimal(38,2) = actual::decimal(38,2), false) as ok
+from checks
+"""
+
+EXPORT_KEY_VALUES_SQL = NAMED_FACTS_CTE + """
+select 'A-' || day as key, 'total' as field, count(*)::varchar as value from named_facts group by day
+union all select 'A-' || day, 'succ', sum(succ)::varchar from named_facts group by day
+union all select 'A-' || day, 'money', sum(money)::decimal(38,2)::varchar from named_facts group by day
+union all select 'A-' || day, 'cost', sum(cost_ms)::varchar from named_facts group by day
+union all select 'succ-' || day, null, sum(succ)::varchar from named_facts group by day
+union all select 'B-' || day, 'T:' || hour, count(*)::varchar from named_facts group by day, hour
+union all select 'B-' || day, 'S:' || hour, sum(succ)::varchar from named_facts group by day, hour
+union all select 'C-' || day, province, sum(succ)::varchar from named_facts group by day, province
+union all select 'D-' || day, 'C:' || hour || minute, sum(succ)::varchar from named_facts group by day, hour, minute
+union all select 'D-' || day, 'M:' || hour || minute, sum(money)::decimal(38,2)::varchar
+  from named_facts group by day, hour, minute
+"""
+
+KV_STORE_SYNC_SQL = NAMED_FACTS_CTE + """,
+latest_write as (select max("timestamp") as t from topup_log),
+f as (select n.*, epoch_us(n."timestamp") as us from named_facts n, latest_write where n."timestamp" <= latest_write.t),
+inc as (
+  select 'A-' || day as key, 'total' as field, 1::decimal(38,8) as amount, false as is_money, us from f
+  union all select 'A-' || day, 'succ', succ, false, us from f
+  union all select 'A-' || day, 'money', money, true, us from f
+  union all select 'A-' || day, 'cost', cost_ms, false, us from f
+  union all select 'succ-' || day, null, succ, false, us from f
+  union all select 'B-' || day, 'T:' || hour, 1, false, us from f
+  union all select 'B-' || day, 'S:' || hour, succ, false, us from f
+  union all select 'C-' || day, province, succ, false, us from f
+  union all select 'D-' || day, 'C:' || hour || minute, succ, false, us from f
+  union all select 'D-' || day, 'M:' || hour || minute, money, true, us from f
+),
+snap as (select key, field, value, epoch_us(last_write) as us from kpi_store),
+writes as (select distinct key, us from (select key, us from inc union all select key, us from snap)),
+gaps as (select key, us, us - lag(us) over (partition by key order by us) as gap from writes),
+runs as (
+  select key, max(case when gap is null or gap > 172800000000 then us end) as run_start, max(us) as last_us
+  from gaps group by key
+),
+vis as (
+  select r.*, key like 'succ-%' as forever from runs r, latest_write
+  where key like 'succ-%' or epoch_us(latest_write.t) - last_us <= 172800000000
+),
+inc_run as (
+  select i.key, i.field, sum(i.amount) as amount, bool_or(i.is_money) as is_money
+  from inc i join vis v on v.key = i.key where v.forever or i.us >= v.run_start
+  group by i.key, i.field
+),
+snap_run as (
+  select s.* from snap s join vis v on v.key = s.key where v.forever or s.us >= v.run_start
+),
+merged as (
+  select coalesce(s.key, i.key) as key, case when s.key is not null then s.field else i.field end as field,
+         s.value as snap_value, i.amount, i.is_money
+  from snap_run s full outer join inc_run i on s.key = i.key and s.field is not distinct from i.field
+)
+select m.key, m.field,
+  case when m.amount is null then m.snap_value
+       when m.is_money then (coalesce(try_cast(m.snap_value as decimal(38,8)), 0) + m.amount)::decimal(38,2)::varchar
+       else round(coalesce(try_cast(m.snap_value as decimal(38,8)), 0) + m.amount)::decimal(38,0)::varchar
+  end as value,
+  make_timestamptz(v.last_us) as last_write
+from merged m join vis v on v.key = m.key
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rechargeflow.config import RECHARGE_SERVICE
 from rechargeflow.operators.facts import FACT_COLUMNS, facts_of
-from rechargeflow.operators.records import classify, decode
+from rechargeflow.operators.records import classified_cte, classify, decode
 from rechargeflow.sources.landing import cleaned_line, is_blank
 
 
@@ -53,3 +53,21 @@ def landing_file_audit(lines: DataFrame, service: str = RECHARGE_SERVICE) -> Dat
         F.sum(other.cast("bigint")).alias("other"),
         F.max("modified_at").alias("modified_at"),
     )
+
+
+# Reference SQL (DuckDB) for the landing lines.
+LANDING_CLASSIFIED_CTE = classified_cte(
+    r"""select file_name, line_no, modified_at,
+              regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') as value
+       from landing_lines"""
+)
+
+LANDING_FILE_AUDIT_SQL = LANDING_CLASSIFIED_CTE + r"""
+select file_name, count(*)::bigint as lines,
+  count(*) filter (where regexp_full_match(value, '\s*'))::bigint as blank,
+  count(*) filter (where not regexp_full_match(value, '\s*') and reason is not null)::bigint as rejected,
+  count(*) filter (where not regexp_full_match(value, '\s*') and reason is null and recharge)::bigint as facts,
+  count(*) filter (where not regexp_full_match(value, '\s*') and reason is null and not recharge)::bigint as other,
+  max(modified_at) as modified_at
+from classified_log group by file_name
+"""

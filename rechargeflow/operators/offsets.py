@@ -110,3 +110,51 @@ def consumer_lag(log: DataFrame, ledger: DataFrame, block: int = OFFSET_BLOCK) -
         F.coalesce("after_blk", F.lit(0)) + F.coalesce("in_blk", F.lit(0))
     )
     return lag.select(*LEDGER_KEYS, "end_offset", "next_offset", pending.cast("bigint").alias("pending"))
+
+
+# Reference SQL (DuckDB) for group 'kpi-live' over both log topics; pending
+# records are counted row by row.
+_LEDGER = """
+ledger as (select group_id, topic, "partition", max(next_offset) as next_offset
+           from consumer_offsets group by group_id, topic, "partition")
+"""
+
+RESUME_FROM_OFFSETS_SQL = "with" + _LEDGER + """
+select t.topic, t."partition", t."offset", t."timestamp", t.key, t.value
+from topup_log t
+left join ledger l on l.group_id = 'kpi-live' and l.topic = t.topic and l."partition" = t."partition"
+where t.topic in ('topup.notify', 'topup.notify.retry') and (l.next_offset is null or t."offset" >= l.next_offset)
+"""
+
+OFFSET_LEDGER_SQL = "with" + _LEDGER + """,
+consumed as (
+  select t.topic, t."partition", t."offset"
+  from topup_log t
+  left join ledger l on l.group_id = 'kpi-live' and l.topic = t.topic and l."partition" = t."partition"
+  where t.topic in ('topup.notify', 'topup.notify.retry') and (l.next_offset is null or t."offset" >= l.next_offset)
+),
+advanced as (
+  select 'kpi-live' as group_id, topic, "partition", max("offset") + 1 as new_offset
+  from consumed group by topic, "partition"
+)
+select coalesce(l.group_id, a.group_id) as group_id, coalesce(l.topic, a.topic) as topic,
+       coalesce(l."partition", a."partition") as "partition",
+       coalesce(a.new_offset, l.next_offset)::bigint as next_offset
+from ledger l full outer join advanced a
+  on a.group_id = l.group_id and a.topic = l.topic and a."partition" = l."partition"
+"""
+
+CONSUMER_LAG_SQL = "with" + _LEDGER + """,
+parts as (select topic, "partition", max("offset") + 1 as end_offset from topup_log group by topic, "partition"),
+groups as (select distinct group_id from consumer_offsets),
+grid as (
+  select g.group_id, p.topic, p."partition", p.end_offset, l.next_offset
+  from groups g cross join parts p
+  left join ledger l on l.group_id = g.group_id and l.topic = p.topic and l."partition" = p."partition"
+)
+select grid.group_id, grid.topic, grid."partition", grid.end_offset, grid.next_offset,
+  (select count(*) from topup_log t
+   where t.topic = grid.topic and t."partition" = grid."partition"
+     and (grid.next_offset is null or t."offset" >= grid.next_offset))::bigint as pending
+from grid
+"""

@@ -98,11 +98,15 @@ def classified_log(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame
 # written from the column rules rather than from Spark's JSON reader; the
 # tests run it over the same tables and compare. ``classified_log`` is a CTE
 # over ``topup_log``; the other queries build on it.
-CLASSIFIED_LOG_CTE = r"""
+def classified_cte(source_sql: str) -> str:
+    """A ``classified_log`` CTE over the rows of ``source_sql`` (which has a ``value`` column)."""
+    return _CLASSIFIED_TEMPLATE.replace("<source>", source_sql)
+
+
+_CLASSIFIED_TEMPLATE = r"""
 with src as (
-  select topic, "partition", "offset", "timestamp", value,
-         coalesce(case when json_valid(value) then json_type(value) = 'OBJECT' end, false) as ok
-  from topup_log
+  select *, coalesce(case when json_valid(value) then json_type(value) = 'OBJECT' end, false) as ok
+  from (<source>)
 ),
 decoded as (
   select *,
@@ -147,6 +151,8 @@ classified_log as (
 )
 """
 
+CLASSIFIED_LOG_CTE = classified_cte('select topic, "partition", "offset", "timestamp", value from topup_log')
+
 DECODE_LOGS_SQL = CLASSIFIED_LOG_CTE + """
 select topic, "partition", "offset", not ok as corrupt, service_name, request_id,
        receive_notify_time, result_code, charge_fee, province_code

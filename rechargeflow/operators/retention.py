@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.config import KPI_TTL, LOCAL_UTC_OFFSET, MONEY_SUM, epoch_micros, micros
+from rechargeflow.operators.facts import FACTS_CTE
 from rechargeflow.operators.kpis import CUBE_KEYS, kpi_families, with_province_name
 from rechargeflow.operators.reports import band_columns
 from rechargeflow.config import BAND_BOUNDS
@@ -128,3 +129,64 @@ def province_map_report(
 def visible_since(last_write: Column, as_of_us: int, ttl_us: int) -> Column:
     """Still visible: ``as_of - last_write <= ttl`` (writes after ``as_of`` count as visible)."""
     return F.lit(as_of_us) - F.unix_micros(last_write) <= F.lit(ttl_us)
+
+
+# Reference SQL (DuckDB). Unlike the bucketed search above, it finds the runs
+# by comparing every write with the previous one of its day.
+def _retained_facts_cte(as_of_sql: str, ttl_us: int = micros(KPI_TTL), where: str = "true") -> str:
+    return FACTS_CTE + f""",
+written as (
+  select * from facts where "timestamp" <= {as_of_sql} and {where}
+),
+gaps as (
+  select day, epoch_us("timestamp") as us,
+         epoch_us("timestamp") - lag(epoch_us("timestamp")) over (partition by day order by epoch_us("timestamp")) as gap
+  from written
+),
+runs as (
+  select day, max(case when gap is null or gap > {ttl_us} then us end) as run_start, max(us) as last_us
+  from gaps group by day
+),
+retained as (
+  select w.* from written w join runs r on r.day = w.day
+  where epoch_us({as_of_sql}) - r.last_us <= {ttl_us} and epoch_us(w."timestamp") >= r.run_start
+),
+named_retained as (
+  select r.*, coalesce(p.province_name, r.province_code) as province
+  from retained r left join province_codes p on p.province_code = r.province_code
+)
+"""
+
+
+_RETENTION_AS_OF = "timestamptz '2025-06-10 00:00:00+08:00'"
+
+KPI_RETENTION_SQL = _retained_facts_cte(_RETENTION_AS_OF) + """
+select day, count(*)::bigint as total, sum(succ)::bigint as succ, sum(money)::decimal(28,2) as money,
+       sum(cost_ms)::bigint as cost_ms
+from retained group by day
+"""
+
+RETAINED_KPIS_SQL = _retained_facts_cte(_RETENTION_AS_OF) + """
+select 'daily' as family, day, null as hour, null as minute, null as province,
+       count(*)::bigint as total, sum(succ)::bigint as succ, sum(money)::decimal(28,2) as money,
+       sum(cost_ms)::bigint as cost_ms
+from named_retained group by day
+union all
+select 'hourly', day, hour, null, null, count(*)::bigint, sum(succ)::bigint, null, null
+from named_retained group by day, hour
+union all
+select 'province', day, null, null, province, null, sum(succ)::bigint, null, null
+from named_retained group by day, province
+union all
+select 'minute', day, hour, minute, null, null, sum(succ)::bigint, sum(money)::decimal(28,2), null
+from named_retained group by day, hour, minute
+"""
+
+PROVINCE_MAP_REPORT_SQL = _retained_facts_cte("timestamptz '2025-06-08 01:00:00+08:00'", where="day = '20250607'") + """
+select province as name, succ as value,
+  (case when succ >= 10000 then 10000 when succ >= 5000 then 5000 when succ >= 1000 then 1000
+        when succ >= 1 then 1 when succ >= 0 then 0 end)::bigint as band_low,
+  (case when succ >= 10000 then null when succ >= 5000 then 9999 when succ >= 1000 then 4999
+        when succ >= 1 then 999 when succ >= 0 then 0 end)::bigint as band_high
+from (select province, sum(succ)::bigint as succ from named_retained group by province)
+"""

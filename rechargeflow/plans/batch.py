@@ -11,7 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargeflow.config import BAND_BOUNDS, KPI_TTL, LIVE_GROUP, LOG_TOPICS, RECHARGE_SERVICE, V1_PREFIX
+from rechargeflow.config import (
+    BAND_BOUNDS,
+    KPI_TTL,
+    LIVE_GROUP,
+    LOG_TOPICS,
+    RECHARGE_SERVICE,
+    V1_PREFIX,
+    from_epoch_micros,
+)
 from rechargeflow.operators import facts as fact_ops
 from rechargeflow.operators import kpis, kv_store, landing, offsets, profiles, records, rejects, reports, retention
 from rechargeflow.plans.inputs import Inputs
@@ -223,7 +231,8 @@ def kv_store_sync(spark: SparkSession, tables_dir: str, as_of=None, ttl=KPI_TTL)
     i = Inputs(spark, tables_dir)
     log = i.log()
     if as_of is None:
-        as_of = log.agg(F.max("timestamp")).first()[0]
+        latest_us = log.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+        as_of = from_epoch_micros(latest_us)
     return kv_store.kv_store_sync(i.kv_snapshot(), fact_ops.fact_table(log), i.provinces(), as_of, ttl)
 
 

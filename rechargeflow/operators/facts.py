@@ -111,9 +111,10 @@ __all__ = [
 
 # Reference SQL (DuckDB) for the fact table: ``facts`` is a CTE with the same
 # columns as :func:`fact_table`.
-FACTS_CTE = CLASSIFIED_LOG_CTE + r""",
-facts as (
-  select topic, "partition", "offset", "timestamp", request_id,
+def fact_select_sql(classified: str, keys: str) -> str:
+    """SELECT of the fact columns (after ``keys``) from a classified CTE."""
+    return f"""
+  select {keys}, request_id,
     substr(request_id, 1, 8) as day, substr(request_id, 9, 2) as hour, substr(request_id, 11, 2) as minute,
     province_code,
     (result_code = '0000')::bigint as succ,
@@ -122,11 +123,15 @@ facts as (
     result_code, fee, receive_notify_time,
     (epoch_ms(notify_wall) - epoch_ms(request_wall))::bigint as latency_ms,
     request_wall, notify_wall
-  from classified_log
+  from {classified}
   where recharge and reason is null
-)
 """
 
+
+FACTS_CTE = CLASSIFIED_LOG_CTE + ",\nfacts as (" + fact_select_sql(
+    "classified_log", 'topic, "partition", "offset", "timestamp"'
+) + ")\n"
+
 RECHARGE_FACTS_SQL = FACTS_CTE + """
 select topic, "partition", "offset", request_id, day, hour, minute, province_code, succ, money, cost_ms from facts
 """

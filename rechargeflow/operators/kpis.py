@@ -99,22 +99,26 @@ def kpi_cube(facts: DataFrame, *extra_keys: str) -> DataFrame:
     return facts.groupBy(*CUBE_KEYS, *extra_keys).agg(*_fact_measures())
 
 
-def kpi_families(cube: DataFrame, provinces: DataFrame) -> DataFrame:
+def kpi_families(cube: DataFrame, provinces: DataFrame, *extra_keys: str) -> DataFrame:
     """The daily, hourly, province and minute tables as one family-tagged
     table, rolled up from a KPI cube (or from any rows with the cube's keys and
-    measures) with one grouping-sets aggregation."""
+    measures) with one grouping-sets aggregation. ``extra_keys`` (for
+    instance a batch id) stay in every family; being grouped in every set,
+    they leave the grouping id's family codes unchanged."""
     named = with_province_name(cube, provinces)
+    extra = list(extra_keys)
     rolled = named.groupingSets(
-        [["day"], ["day", "hour"], ["day", "province"], ["day", "hour", "minute"]],
+        [extra + ["day"], extra + ["day", "hour"], extra + ["day", "province"], extra + ["day", "hour", "minute"]],
+        *extra,
         "day",
         "hour",
         "minute",
         "province",
     ).agg(*_rollup_measures(), F.grouping_id().alias("gid"))
-    return _tag(rolled)
+    return _tag(rolled, extra)
 
 
-def _tag(rolled: DataFrame) -> DataFrame:
+def _tag(rolled: DataFrame, extra: list[str] | None = None) -> DataFrame:
     gid = F.col("gid")
     family = (
         F.when(gid == 7, F.lit("daily"))
@@ -123,6 +127,7 @@ def _tag(rolled: DataFrame) -> DataFrame:
         .otherwise(F.lit("minute"))
     )
     return rolled.select(
+        *(extra or []),
         family.alias("family"),
         "day",
         "hour",
@@ -183,13 +188,18 @@ select day, hour, minute, sum(succ)::bigint as succ, sum(money)::decimal(28,2) a
 from facts group by day, hour, minute
 """
 
-NAMED_FACTS_CTE = FACTS_CTE + """,
+def named_facts_sql(facts: str) -> str:
+    """A ``named_facts`` CTE body: the rows of CTE ``facts`` with their province name."""
+    return f"""
 named_facts as (
   select f.*, coalesce(p.province_name, f.province_code) as province
-  from facts f left join province_codes p on p.province_code = f.province_code
+  from {facts} f left join province_codes p on p.province_code = f.province_code
 )
 """
 
+
+NAMED_FACTS_CTE = FACTS_CTE + "," + named_facts_sql("facts")
+
 PROVINCE_NAMES_SQL = NAMED_FACTS_CTE + """
 select distinct province_code, province from named_facts
 """
@@ -198,7 +208,7 @@ PROVINCE_SUCCESS_SQL = NAMED_FACTS_CTE + """
 select day, province, sum(succ)::bigint as succ from named_facts group by day, province
 """
 
-ALL_KPIS_SQL = NAMED_FACTS_CTE + """
+FAMILIES_SELECT_SQL = """
 select 'daily' as family, day, null as hour, null as minute, null as province,
        count(*)::bigint as total, sum(succ)::bigint as succ, sum(money)::decimal(28,2) as money,
        sum(cost_ms)::bigint as cost_ms
@@ -213,3 +223,5 @@ union all
 select 'minute', day, hour, minute, null, null, sum(succ)::bigint, sum(money)::decimal(28,2), null
 from named_facts group by day, hour, minute
 """
+
+ALL_KPIS_SQL = NAMED_FACTS_CTE + FAMILIES_SELECT_SQL

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import RECHARGE_SERVICE
-from rechargeflow.operators.facts import FACT_COLUMNS, facts_of
+from rechargeflow.operators.facts import FACT_COLUMNS, fact_select_sql, facts_of
 from rechargeflow.operators.records import classified_cte, classify, decode
 from rechargeflow.sources.landing import cleaned_line, is_blank
 
@@ -56,11 +56,28 @@ def landing_file_audit(lines: DataFrame, service: str = RECHARGE_SERVICE) -> Dat
 
 
 # Reference SQL (DuckDB) for the landing lines.
-LANDING_CLASSIFIED_CTE = classified_cte(
-    r"""select file_name, line_no, modified_at,
+CLEANED_LINES_SQL = r"""select file_name, line_no, modified_at,
               regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') as value
        from landing_lines"""
-)
+
+LANDING_CLASSIFIED_CTE = classified_cte(CLEANED_LINES_SQL)
+
+
+def landing_facts_cte(first: bool = True) -> str:
+    """CTEs ending in ``landing_facts``: facts of the non-blank cleaned landing lines."""
+    source = f"select * from ({CLEANED_LINES_SQL}) where not regexp_full_match(value, '\\s*')"
+    return (
+        classified_cte(source, "landing_classified", first)
+        + ",\nlanding_facts as ("
+        + fact_select_sql("landing_classified", "file_name, line_no, modified_at")
+        + ")\n"
+    )
+
+
+LANDING_FILES_INGEST_SQL = landing_facts_cte() + """
+select file_name, line_no, request_id, day, hour, minute, province_code, succ, money, cost_ms
+from landing_facts
+"""
 
 LANDING_FILE_AUDIT_SQL = LANDING_CLASSIFIED_CTE + r"""
 select file_name, count(*)::bigint as lines,

@@ -98,17 +98,23 @@ def classified_log(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame
 # written from the column rules rather than from Spark's JSON reader; the
 # tests run it over the same tables and compare. ``classified_log`` is a CTE
 # over ``topup_log``; the other queries build on it.
-def classified_cte(source_sql: str) -> str:
-    """A ``classified_log`` CTE over the rows of ``source_sql`` (which has a ``value`` column)."""
-    return _CLASSIFIED_TEMPLATE.replace("<source>", source_sql)
+def classified_cte(source_sql: str, name: str = "classified_log", first: bool = True) -> str:
+    """CTEs ending in ``name``: the rows of ``source_sql`` (which has a
+    ``value`` column) decoded and classified. ``first=False`` continues an
+    existing WITH clause."""
+    return (
+        _CLASSIFIED_TEMPLATE.replace("<source>", source_sql)
+        .replace("<name>", name)
+        .replace("<lead>", "with" if first else ",")
+    )
 
 
 _CLASSIFIED_TEMPLATE = r"""
-with src as (
+<lead> <name>_src as (
   select *, coalesce(case when json_valid(value) then json_type(value) = 'OBJECT' end, false) as ok
   from (<source>)
 ),
-decoded as (
+<name>_decoded as (
   select *,
     case when ok then json_extract_string(value, '$.serviceName') end as service_name,
     case when ok then json_extract_string(value, '$.requestId') end as request_id,
@@ -120,9 +126,9 @@ decoded as (
            else json_extract_string(value, '$.chargefee') end
     end as charge_fee,
     case when ok then json_extract_string(value, '$.provinceCode') end as province_code
-  from src
+  from <name>_src
 ),
-parsed as (
+<name>_parsed as (
   select *,
     coalesce(lower(service_name) = 'rechargenotifyreq', false) as recharge,
     case when regexp_full_match(substr(request_id, 1, 17), '[0-9]{17}')
@@ -133,9 +139,9 @@ parsed as (
               + to_milliseconds(cast(substr(receive_notify_time, 15, 3) as integer)) end as notify_wall,
     case when regexp_full_match(charge_fee, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
          then try_cast(charge_fee as decimal(18,2)) end as fee
-  from decoded
+  from <name>_decoded
 ),
-classified_log as (
+<name> as (
   select *,
     case when not ok then 'bad_json'
          when service_name is null then 'missing_service'
@@ -147,10 +153,11 @@ classified_log as (
          when result_code = '0000' and charge_fee is null then 'missing_fee'
          when province_code is null then 'missing_province'
     end as reason
-  from parsed
+  from <name>_parsed
 )
 """
 
+
 CLASSIFIED_LOG_CTE = classified_cte('select topic, "partition", "offset", "timestamp", value from topup_log')
 
 DECODE_LOGS_SQL = CLASSIFIED_LOG_CTE + """

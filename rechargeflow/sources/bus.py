@@ -94,3 +94,10 @@ def read_bus_kafka(spark: SparkSession, options: dict[str, str], stream: bool =
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+# Reference SQL (DuckDB): the records of both log topics, unchanged.
+LOG_STREAM_SQL = """
+select topic, "partition", "offset", "timestamp", key, value
+from topup_log where topic in ('topup.notify', 'topup.notify.retry')
+"""

@@ -44,14 +44,18 @@ JSON_OPTIONS = {
 }
 
 
-def _wrapped(value: Column) -> Column:
+def parse_wrapped(value: Column) -> Column:
+    """The one JSON parse of a line: ``[<line>]`` as an array of the six fields."""
     return F.from_json(F.concat(F.lit("["), value, F.lit("]")), _WRAPPED, JSON_OPTIONS)
 
 
 def is_single_object(value: Column, wrapped: Column | None = None) -> Column:
-    """True when ``value`` is exactly one JSON object (white space around it allowed)."""
+    """True when ``value`` is exactly one JSON object (white space around it allowed).
+
+    ``wrapped`` is the result of :func:`parse_wrapped` when it is already computed.
+    """
     if wrapped is None:
-        wrapped = _wrapped(value)
+        wrapped = parse_wrapped(value)
     one = F.coalesce((F.size(wrapped) == 1) & wrapped.getItem(0).isNotNull(), F.lit(False))
     strict = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), _STRICT, JSON_OPTIONS)
     closes_early = value.rlike(r"\}\s*\]")
@@ -75,13 +79,17 @@ def _number_as_written(value: Column, key: str, parsed: Column) -> Column:
     return F.when(parsed.rlike("[.eE]") & same, token).otherwise(parsed)
 
 
-def decoded_log(value: Column) -> Column:
-    """A struct of ``corrupt`` and the six decoded fields, one parse per line.
+def decoded_log(value: Column, wrapped: Column | None = None, ok: Column | None = None) -> Column:
+    """A struct of ``corrupt`` and the six decoded fields; NULL fields for corrupt lines.
 
-    For corrupt lines all six fields are NULL.
+    Pass the already-computed ``wrapped`` parse (see :func:`parse_wrapped`)
+    and ``ok`` flag (see :func:`is_single_object`) so that neither is
+    evaluated once per field.
     """
-    wrapped = _wrapped(value)
-    ok = is_single_object(value, wrapped)
+    if wrapped is None:
+        wrapped = parse_wrapped(value)
+    if ok is None:
+        ok = is_single_object(value, wrapped)
     rec = wrapped.getItem(0)
     fields = []
     for name, key in LOG_FIELDS:

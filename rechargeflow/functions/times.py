@@ -1,10 +1,11 @@
 """Compact time stamps (``yyyyMMddHHmmssSSS``) and minute labels.
 
 Spark's pattern parser cannot read ``yyyyMMddHHmmssSSS`` directly (adjacent
-fraction digits), so the text is re-cut as ``yyyyMMddHHmmss.SSS`` with an
-explicit ``Z``. The result is the wall-clock time as a UTC instant: differences
-between two such values are exact and independent of the session time zone.
-Minute labels are computed with integer arithmetic for the same reason.
+fraction digits), so the digits are cut into fields and assembled with
+``try_make_timestamp`` in UTC, which also rejects impossible dates and times.
+The result is the wall-clock time as a UTC instant: differences between two
+such values are exact and independent of the session time zone. Minute labels
+are computed with integer arithmetic for the same reason.
 """
 
 from __future__ import annotations
@@ -21,8 +22,14 @@ def compact_time(text: Column) -> Column:
     """Wall time of a 17-digit ``yyyyMMddHHmmssSSS`` text, or NULL when the text
     is not exactly 17 digits forming a real date and time (month 13, Feb 30 and
     hour 24 are NULL)."""
-    recut = F.concat(F.substring(text, 1, 14), F.lit("."), F.substring(text, 15, 3), F.lit("Z"))
-    return F.when(text.rlike("^[0-9]{17}$"), F.try_to_timestamp(recut, F.lit("yyyyMMddHHmmss.SSSX")))
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    seconds = F.concat(F.substring(text, 13, 2), F.lit("."), F.substring(text, 15, 3)).cast("decimal(16,6)")
+    built = F.try_make_timestamp(
+        part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), seconds, F.lit("UTC")
+    )
+    return F.when(text.rlike("^[0-9]{17}$"), built)
 
 
 def epoch_minute_label(epoch_minute: Column) -> Column:

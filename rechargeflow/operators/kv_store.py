@@ -213,7 +213,9 @@ def kv_store_sync(
     )
     snap_points = snap.groupBy("key", "family", "day").agg(F.max("snap_us").alias("snap_us"))
 
-    cube = _bucketed_cube(facts, as_of_us, ttl_us)
+    # Stored once (reliable checkpoint): the key list, the runs and the
+    # increments all read it.
+    cube = _bucketed_cube(facts, as_of_us, ttl_us).checkpoint()
     day_segments = cube.groupBy("day", "bucket").agg(
         F.min("first_us").alias("seg_start_us"), F.max("last_us").alias("seg_end_us")
     )

@@ -1,8 +1,10 @@
 """Decoding log records and sorting them into facts, rejects and other services.
 
-The JSON of each line is parsed exactly once: the decoded struct is produced by
-a generator (``inline``), which Catalyst does not push filters through, so a
-later ``where`` on a decoded field cannot copy the parse into the filter.
+The JSON of each line is parsed exactly once, in a projection of its own; the
+six fields, and then the parsed times and fee, are produced by generators
+(``inline``). Catalyst neither pushes filters through a generator nor folds a
+projection into one, so no later ``where`` or ``select`` can copy the parse
+or the time parsing into several places of the plan.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import RECHARGE_SERVICE, SUCCESS_CODE
-from rechargeflow.functions.json_log import LOG_FIELDS, decoded_log
+from rechargeflow.functions.json_log import LOG_FIELDS, decoded_log, is_single_object, parse_wrapped
 from rechargeflow.functions.money import fee_amount
 from rechargeflow.functions.service import same_service
 from rechargeflow.functions.times import compact_time
@@ -32,9 +34,17 @@ REJECT_REASONS = (
 )
 
 
+_PARSED = "__parsed_json"
+_OK = "__single_object"
+
+
 def decode(records: DataFrame, value: str = "value") -> DataFrame:
     """All columns of ``records`` plus ``corrupt`` and the six decoded fields."""
-    return records.select("*", F.inline(F.array(decoded_log(F.col(value)))))
+    columns = records.columns
+    parsed = records.select("*", parse_wrapped(F.col(value)).alias(_PARSED))
+    checked = parsed.select("*", is_single_object(F.col(value), F.col(_PARSED)).alias(_OK))
+    struct = decoded_log(F.col(value), F.col(_PARSED), F.col(_OK))
+    return checked.select(*columns, F.inline(F.array(struct)))
 
 
 def decode_logs(log: DataFrame) -> DataFrame:
@@ -68,13 +78,13 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
     """Adds parsed times, the fee, ``recharge`` and the reject ``reason``
     (NULL for usable lines and for other services)."""
     request_text = F.substring("request_id", 1, 17)
-    with_parsed = decoded.select(
-        "*",
+    derived = F.struct(
         is_service(service).alias("recharge"),
         compact_time(request_text).alias("request_wall"),
         compact_time(F.col("receive_notify_time")).alias("notify_wall"),
         fee_amount(F.col("charge_fee")).alias("fee"),
     )
+    with_parsed = decoded.select("*", F.inline(F.array(derived)))
     c = F.col
     reason = (
         F.when(c("corrupt"), F.lit("bad_json"))

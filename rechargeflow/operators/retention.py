@@ -76,7 +76,10 @@ def retained_cube(
     """The KPI cube of each day's last run, for the days still visible at ``as_of``."""
     as_of_us = epoch_micros(as_of, offset)
     ttl_us = micros(ttl)
-    cube = _bucketed_cube(facts, as_of_us, ttl_us)
+    # The cube feeds both the run search and the kept rows; a reliable
+    # checkpoint (in the shared checkpoint folder) stores it once, so the log
+    # is parsed once and the lineage after it is short.
+    cube = _bucketed_cube(facts, as_of_us, ttl_us).checkpoint()
     segments = cube.groupBy("day", "bucket").agg(
         F.min("first_us").alias("seg_start_us"), F.max("last_us").alias("seg_end_us")
     )
@@ -86,7 +89,7 @@ def retained_cube(
         .select("day", F.floor(F.col("run_start_us") / F.lit(ttl_us)).alias("start_bucket"))
     )
     # ``runs`` has one row per day; adaptive execution broadcasts it after
-    # measuring it, and both sides reuse the cube's shuffle.
+    # measuring it.
     kept = cube.join(runs, "day").where(F.col("bucket") >= F.col("start_bucket"))
     return kept.select(*CUBE_KEYS, "total", "succ", "money", "cost_ms")
 

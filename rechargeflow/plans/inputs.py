@@ -8,7 +8,7 @@ from rechargeflow.operators.facts import fact_table
 from rechargeflow.sources.bus import read_bus_table
 from rechargeflow.sources.dimension import read_provinces
 from rechargeflow.sources.landing import read_landing_table
-from rechargeflow.sources.tables import table_path
+from rechargeflow.sources.tables import spread, table_path
 
 
 class Inputs:
@@ -23,7 +23,7 @@ class Inputs:
 
     def log(self, topics=None) -> DataFrame:
         """The bus log; every topic unless ``topics`` is given."""
-        return read_bus_table(self.spark, self.path("topup_log"), topics)
+        return spread(read_bus_table(self.spark, self.path("topup_log"), topics), "offset")
 
     def facts(self) -> DataFrame:
         return fact_table(self.log())
@@ -32,7 +32,7 @@ class Inputs:
         return read_provinces(self.spark, self.path("province_codes"))
 
     def landing(self) -> DataFrame:
-        return read_landing_table(self.spark, self.path("landing_lines"))
+        return spread(read_landing_table(self.spark, self.path("landing_lines")), "line_no")
 
     def ledger(self) -> DataFrame:
         return self.spark.read.parquet(self.path("consumer_offsets"))

@@ -11,3 +11,19 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing the log is CPU-bound, and a file with one large row group is read
+    by one task however many splits it is cut into. Large inputs already give
+    thousands of scan partitions and are returned unchanged (no shuffle); a
+    small one is hash-distributed on ``keys`` (record positions, cheap to hash
+    and deterministic, so a retried task gets the same rows) so every core
+    parses a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df

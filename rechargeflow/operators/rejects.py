@@ -32,12 +32,13 @@ def rejects_by_reason(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFr
 
 
 def fail_on_reject(classified: DataFrame) -> DataFrame:
-    """Strict mode: the job raises on the first rejected record it meets."""
-    message = F.concat(F.lit("rejected log record: "), F.col("reason"))
-    return classified.withColumn(
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.raise_error(message)).cast("string"),
-    )
+    """Strict mode: the job raises on the first rejected record it meets.
+
+    The check is a filter of its own, so it runs on every record before any
+    other condition (such as "is a recharge notification") can skip it.
+    """
+    message = F.concat(F.lit("rejected log record: "), F.coalesce(F.col("reason"), F.lit("")))
+    return classified.where(F.assert_true(F.col("reason").isNull(), message).isNull())
 
 
 # Reference SQL (DuckDB) for the reject queries, built on the classification CTE.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rechargeflow.config import LOCAL_UTC_OFFSET, micros
@@ -62,30 +62,49 @@ def result_code_counts(facts: DataFrame) -> DataFrame:
     return facts.groupBy("day", "result_code").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def approx_distinct_requests(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact orders and a HyperLogLog++ estimate of distinct request ids."""
-    return facts.groupBy("day").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("request_id", rsd).alias("requests"),
+# Partial sketches are first merged per (day, slot), with the slot taken from
+# the map task, so the final merge of a day reads at most this many sketches
+# instead of one per map task.
+SKETCH_SLOTS = 64
+
+
+def _slot() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(SKETCH_SLOTS))
+
+
+def approx_distinct_requests(facts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day: exact orders and an HLL estimate of distinct request ids.
+
+    ``lg_k = 14`` gives a relative standard error of about 0.8%; sketches are
+    unioned in two levels so no task merges more than ``SKETCH_SLOTS`` of them.
+    """
+    partial = facts.select("day", "request_id", _slot().alias("slot")).groupBy("day", "slot").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("request_id", lg_k).alias("sketch")
+    )
+    return partial.groupBy("day").agg(
+        F.sum("n").alias("orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("requests"),
     )
 
 
-def latency_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per day with successes: approximate p50, p90 and p99 of ``cost_ms``
-    (rank error about 1/accuracy), from mergeable per-task sketches."""
-    q = F.percentile_approx("cost_ms", [0.5, 0.9, 0.99], accuracy)
-    return (
-        facts.where(F.col("succ") == 1)
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("successes"), q.alias("q"))
-        .select(
-            "day",
-            "successes",
-            F.col("q")[0].alias("p50"),
-            F.col("q")[1].alias("p90"),
-            F.col("q")[2].alias("p99"),
-        )
+def latency_quantiles(facts: DataFrame, k: int = 1000) -> DataFrame:
+    """Per day with successes: approximate p50, p90 and p99 of ``cost_ms``.
+
+    KLL sketches with ``k = 1000`` keep the rank error near 0.3%; each returned
+    quantile is one of the day's values. Sketches merge in two levels.
+    """
+    ok = facts.where(F.col("succ") == 1).select("day", "cost_ms", _slot().alias("slot"))
+    partial = ok.groupBy("day", "slot").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint("cost_ms", k).alias("sketch")
     )
+    merged = partial.groupBy("day").agg(
+        F.sum("n").alias("successes"), F.kll_merge_agg_bigint("sketch").alias("sketch")
+    )
+
+    def q(p: float) -> Column:
+        return F.kll_sketch_get_quantile_bigint("sketch", F.lit(p))
+
+    return merged.select("day", "successes", q(0.5).alias("p50"), q(0.9).alias("p90"), q(0.99).alias("p99"))
 
 
 # Reference SQL (DuckDB) for the exact profiles (the approximate ones have none).

@@ -19,10 +19,12 @@ from rechargeflow.config import (
     RECHARGE_SERVICE,
     V1_PREFIX,
     from_epoch_micros,
+    run_dir,
 )
 from rechargeflow.operators import facts as fact_ops
 from rechargeflow.operators import kpis, kv_store, landing, offsets, profiles, records, rejects, reports, retention
 from rechargeflow.plans.inputs import Inputs
+from rechargeflow.streaming.delta_store import DeltaLog
 
 DEFAULT_DAY = "20250607"
 DEFAULT_HHMM = "2100"
@@ -196,9 +198,24 @@ def province_map_report(
     return retention.province_map_report(i.facts(), i.provinces(), day, as_of, ttl, bounds)
 
 
-def export_key_values(spark: SparkSession, tables_dir: str, prefix: str = V1_PREFIX) -> DataFrame:
+STORE_COLUMNS = "key string, field string, value string, last_write timestamp, expires_at timestamp"
+
+
+def _store_table(spark: SparkSession, out_dir: str | None, job: str) -> DeltaLog:
+    """A file-backed store table: each write is a new version, read back whole."""
+    return DeltaLog(spark, f"{out_dir or run_dir(spark, job)}/store", STORE_COLUMNS)
+
+
+def export_key_values(spark: SparkSession, tables_dir: str, prefix: str = V1_PREFIX, out_dir: str | None = None) -> DataFrame:
+    """The log's KPIs as store rows, written as absolute totals to a store table."""
     i = Inputs(spark, tables_dir)
-    return kv_store.export_key_values(kpis.all_kpis(i.facts(), i.provinces()), prefix)
+    rows = kv_store.export_key_values(kpis.all_kpis(i.facts(), i.provinces()), prefix)
+    store = _store_table(spark, out_dir, "export_key_values")
+    stamped = rows.select(
+        "key", "field", "value", F.current_timestamp().alias("last_write"), F.lit(None).cast("timestamp").alias("expires_at")
+    )
+    store.write(stamped, 0)
+    return store.committed().select("key", "field", "value")
 
 
 def store_expiry(spark: SparkSession, tables_dir: str, as_of=DEFAULT_STORE_AS_OF, ttl=KPI_TTL) -> DataFrame:
@@ -226,14 +243,23 @@ def store_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kv_store.store_consistency_check(Inputs(spark, tables_dir).kv_snapshot())
 
 
-def kv_store_sync(spark: SparkSession, tables_dir: str, as_of=None, ttl=KPI_TTL) -> DataFrame:
-    """``as_of`` defaults to the latest bus timestamp of the log (one scalar)."""
+def kv_store_sync(spark: SparkSession, tables_dir: str, as_of=None, ttl=KPI_TTL, out_dir: str | None = None) -> DataFrame:
+    """Merge the log's KPIs into the store snapshot and write the result back.
+
+    ``as_of`` defaults to the latest bus timestamp of the log (one scalar)."""
     i = Inputs(spark, tables_dir)
     log = i.log()
     if as_of is None:
         latest_us = log.agg(F.unix_micros(F.max("timestamp"))).first()[0]
         as_of = from_epoch_micros(latest_us)
-    return kv_store.kv_store_sync(i.kv_snapshot(), fact_ops.fact_table(log), i.provinces(), as_of, ttl)
+    merged = kv_store.kv_store_sync(i.kv_snapshot(), fact_ops.fact_table(log), i.provinces(), as_of, ttl)
+    # Written back as the store's next version, each key's expiry set from its last write.
+    expires = F.when(
+        ~F.col("key").startswith(V1_PREFIX), F.col("last_write") + F.make_interval(secs=F.lit(int(ttl.total_seconds())))
+    )
+    store = _store_table(spark, out_dir, "kv_store_sync")
+    store.write(merged.withColumn("expires_at", expires), 0)
+    return store.committed().select("key", "field", "value", "last_write")
 
 
 # --- consumer positions --------------------------------------------------------

@@ -7,6 +7,9 @@ Each micro-batch is decoded once and cached, then
    delta under the batch id (see :class:`KpiDeltaStore`),
 3. only then the consumer positions reached by the batch are recorded.
 
+The number of orders in each batch is observed while the delta is written
+(no extra pass) and kept per batch id.
+
 Recovery uses the stream's checkpoint: an interrupted batch is run again with
 the same id and the same records, and its delta replaces the earlier attempt,
 so nothing is lost or counted twice. No watermark is set: a record of any age
@@ -15,7 +18,7 @@ adds to its own request-time bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,6 +58,7 @@ class KpiStreamJob:
         self.store = KpiDeltaStore(spark, f"{self.root}/kpis")
         self.quarantine_log = DeltaLog(spark, f"{self.root}/quarantine", QUARANTINE_COLUMNS)
         self.ledger_log = DeltaLog(spark, f"{self.root}/ledger", LEDGER_COLUMNS)
+        self.stats_log = DeltaLog(spark, f"{self.root}/batch_stats", "orders bigint")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         classified = classified_log(batch, self.service).persist()
@@ -65,7 +69,13 @@ class KpiStreamJob:
             rejects = rejects_of(classified, "topic", "partition", "offset")
             self.quarantine_log.write(rejects, batch_id)
             facts = facts_of(classified, "topic", "partition", "offset", "timestamp")
+            # The batch's order count is observed while its delta is written.
+            counted = Observation(f"orders-{batch_id}")
+            facts = facts.observe(counted, F.count(F.lit(1)).alias("orders"))
             self.store.write_delta(all_kpis(facts, self.provinces), batch_id)
+            self.stats_log.write(
+                self.spark.createDataFrame([(int(counted.get["orders"]),)], "orders bigint"), batch_id
+            )
             positions = classified.groupBy("topic", "partition").agg(
                 (F.max("offset") + 1).alias("next_offset")
             )
@@ -94,6 +104,10 @@ class KpiStreamJob:
     def totals(self) -> DataFrame:
         return self.store.totals()
 
+    def batch_orders(self) -> DataFrame:
+        """Per batch id: the number of usable recharge notifications it held."""
+        return self.stats_log.committed().select("batch_id", "orders")
+
     def quarantine(self) -> DataFrame:
         return self.quarantine_log.committed()
 

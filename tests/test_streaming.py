@@ -43,8 +43,8 @@ def test_batches_restart_and_replay(spark, tmp_path):
     assert rows(job.totals()) == _batch_kpis(spark)
     ledger = {r["partition"]: r["next_offset"] for r in job.ledger().collect()}
     assert ledger == {0: 10}
-    quarantined = job.quarantine().count()
-    assert quarantined == 0
+    assert job.quarantine().count() == 0
+    assert sum(r["orders"] for r in job.batch_orders().collect()) == 9
 
 
 def test_any_split_gives_batch_result(spark, tmp_path):

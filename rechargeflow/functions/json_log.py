@@ -58,7 +58,7 @@ def is_single_object(value: Column, wrapped: Column | None = None) -> Column:
         wrapped = parse_wrapped(value)
     one = F.coalesce((F.size(wrapped) == 1) & wrapped.getItem(0).isNotNull(), F.lit(False))
     strict = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), _STRICT, JSON_OPTIONS)
-    closes_early = value.rlike(r"\}\s*\]")
+    closes_early = value.contains("]") & value.rlike(r"\}\s*\]")
     return (
         value.isNotNull()
         & one

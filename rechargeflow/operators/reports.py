@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.config import BAND_BOUNDS, LOCAL_UTC_OFFSET, MONEY_SUM, MONEY_WIDE, epoch_micros
@@ -142,20 +142,36 @@ def live_minute_report(
 
 
 def day_minute_series(minute_kpis: DataFrame) -> DataFrame:
-    """1440 rows per day that has minute rows, zeros for minutes without orders."""
-    days = minute_kpis.select("day").distinct()
-    zeros = days.select("day", F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("m")).select(
+    """1440 rows per day that has minute rows, zeros for minutes without orders.
+
+    A day's minute rows (at most 1,440) are put in order; each row writes
+    itself and the empty minutes up to the next row (the first also those
+    from midnight, the last those to 23:59). The minute table is computed
+    once, with no calendar join.
+    """
+    idx = F.col("hour").cast("int") * 60 + F.col("minute").cast("int")
+    ordered = Window.partitionBy("day").orderBy("idx")
+    spans = minute_kpis.withColumn("idx", idx).select(
         "day",
-        F.lpad(F.floor(F.col("m") / 60).cast("string"), 2, "0").alias("hour"),
-        F.lpad(F.pmod(F.col("m"), F.lit(60)).cast("string"), 2, "0").alias("minute"),
-        F.lit(0).cast("bigint").alias("succ"),
-        F.lit(0).cast(MONEY_SUM).alias("money"),
+        "idx",
+        "succ",
+        "money",
+        F.when(F.lag("idx").over(ordered).isNull(), F.lit(0)).otherwise(F.col("idx")).alias("first"),
+        (F.coalesce(F.lead("idx").over(ordered), F.lit(1440)) - 1).alias("last"),
     )
-    return (
-        zeros.unionByName(minute_kpis.select("day", "hour", "minute", "succ", "money"))
-        .groupBy("day", "hour", "minute")
-        .agg(F.sum("succ").alias("succ"), F.sum("money").cast(MONEY_SUM).alias("money"))
-        .select("day", "hour", "minute", F.concat("day", "hour", "minute").alias("label"), "succ", "money")
+    filled = spans.select(
+        "day", "idx", "succ", "money", F.explode(F.sequence("first", "last")).alias("m")
+    )
+    hit = F.col("m") == F.col("idx")
+    hour = F.lpad(F.floor(F.col("m") / 60).cast("string"), 2, "0")
+    minute = F.lpad(F.pmod(F.col("m"), F.lit(60)).cast("string"), 2, "0")
+    return filled.select(
+        "day",
+        hour.alias("hour"),
+        minute.alias("minute"),
+        F.concat("day", hour, minute).alias("label"),
+        F.when(hit, F.col("succ")).otherwise(F.lit(0)).cast("bigint").alias("succ"),
+        F.when(hit, F.col("money")).otherwise(F.lit(0)).cast(MONEY_SUM).alias("money"),
     )
 
 

@@ -39,11 +39,15 @@ def stream_bus_table(
     topics: Sequence[str] | None = LOG_TOPICS,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
+    spread_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of bus-log Parquet files dropped into ``folder``.
 
     Files are taken oldest first (``latestFirst`` off), each exactly once, at
-    most ``max_files_per_trigger`` per micro-batch.
+    most ``max_files_per_trigger`` per micro-batch. ``spread_partitions``
+    hash-distributes each micro-batch on the offset so that a batch of a few
+    large files is parsed by that many tasks (Kafka's ``minPartitions`` option
+    does the same for a topic with few partitions).
     """
     log = (
         spark.readStream.schema(BUS_SCHEMA)
@@ -52,6 +56,8 @@ def stream_bus_table(
         .option("latestFirst", "false")
         .parquet(folder)
     )
+    if spread_partitions:
+        log = log.repartition(spread_partitions, "offset")
     return only_topics(log, topics) if topics is not None else log
 
 
@@ -61,6 +67,7 @@ def kafka_options(
     records_per_partition_per_second: int = 10_000,
     partitions: int = 1,
     trigger_seconds: float = 2.0,
+    min_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` that subscribe to ``topics``
@@ -77,6 +84,9 @@ def kafka_options(
         "maxOffsetsPerTrigger": str(max(cap, 1)),
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        # Split each topic partition's batch so every core parses a share.
+        options["minPartitions"] = str(min_partitions)
     if extra:
         options.update(extra)
     return options

@@ -20,15 +20,17 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_landing_table(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of archived landing-line tables dropped into ``folder``."""
-    return (
+                         max_files_per_trigger: int = 1, spread_partitions: int | None = None) -> DataFrame:
+    """Streaming read of archived landing-line tables dropped into ``folder``;
+    ``spread_partitions`` hash-distributes each micro-batch on the line number."""
+    lines = (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(folder)
         .select(*LANDING_COLUMNS)
     )
+    return lines.repartition(spread_partitions, "line_no") if spread_partitions else lines
 
 
 def read_landing_files(spark: SparkSession, folder: str, stream: bool = False,

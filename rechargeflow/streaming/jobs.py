@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargeflow.config import RECHARGE_SERVICE, V1_PREFIX
 from rechargeflow.operators.facts import FACT_COLUMNS, fact_table, facts_of
 from rechargeflow.operators.landing import classified_lines
+from rechargeflow.sources.landing import number_lines
 from rechargeflow.streaming.delta_store import DeltaLog
 
 COUNTER_COLUMNS = "key string, day string, succ bigint"
@@ -64,6 +65,9 @@ class LandingIngest:
         self.rejects = DeltaLog(spark, f"{self.root}/quarantine", LANDING_REJECT_COLUMNS)
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
+        if "line_no" not in lines.columns:
+            # Raw text lines of whole files (see read_landing_lines): number them.
+            lines = number_lines(lines)
         classified = classified_lines(lines, self.service).persist()
         if classified.isEmpty():
             classified.unpersist()

@@ -3,7 +3,7 @@
 import os
 
 from rechargeflow.operators import landing
-from rechargeflow.sources.landing import read_landing_files, stream_landing_table
+from rechargeflow.sources.landing import read_landing_files, read_landing_lines, stream_landing_table
 from rechargeflow.streaming.jobs import LandingIngest
 from tests.helpers import GOLDEN, rows
 
@@ -47,3 +47,28 @@ def test_ingest_each_file_once(spark, tmp_path):
         ingest.start(stream_landing_table(spark, src), trigger=None).awaitTermination()
     assert rows(ingest.fact_rows(), "file_name", "line_no") == [("f1", 1), ("f1", 3)]
     assert rows(ingest.quarantine(), "line_no", "reason") == [(2, "bad_json")]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    folder = str(tmp_path / "big")
+    lines = [f'{{"serviceName":"n{i}"}}' for i in range(3000)]
+    _write(folder, "big.jsonl", "\n".join(lines) + "\n")
+    _write(folder, "small.jsonl", lines[0] + "\r\n" + lines[1])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")  # force several splits per file
+    try:
+        got = read_landing_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = sorted((r["line_no"], r["value"]) for r in got if r["file_name"].endswith("big.jsonl"))
+    assert big == [(i + 1, v) for i, v in enumerate(lines)]
+    small = sorted((r["line_no"], r["value"]) for r in got if r["file_name"].endswith("small.jsonl"))
+    assert small == [(1, lines[0] + "\r"), (2, lines[1])]
+
+
+def test_ingest_raw_files_stream(spark, tmp_path):
+    folder = str(tmp_path / "drop")
+    _write(folder, "a.jsonl", GOLDEN[0] + "\r\n{bad\r\n" + GOLDEN[1] + "\r\n")
+    ingest = LandingIngest(spark, str(tmp_path / "ingest"))
+    ingest.start(read_landing_lines(spark, folder, stream=True), trigger=None).awaitTermination()
+    assert [r[1] for r in rows(ingest.fact_rows(), "file_name", "line_no")] == [1, 3]

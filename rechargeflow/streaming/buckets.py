@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rechargeflow.config import MONEY_SUM
 from rechargeflow.functions.times import epoch_minute_label
 from rechargeflow.operators.facts import FACTS_CTE
+from rechargeflow.streaming.delta_store import DeltaLog
 
 BUCKET_COLUMNS = ("family", "day", "hour", "minute", "total", "succ", "money", "cost_ms")
 
@@ -81,18 +82,27 @@ def watermarked_minute_rows(facts: DataFrame, lateness: dt.timedelta = dt.timede
 
 
 class BucketUpdates:
-    """Stores each trigger's updated buckets by batch id; readers take the newest row per key."""
+    """Stores each trigger's updated buckets by batch id (append-only, see
+    :class:`DeltaLog`); readers take the newest row per key."""
 
     def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.log: DeltaLog | None = None
+
+    def _log_for(self, rows: DataFrame) -> DeltaLog:
+        if self.log is None:
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+            self.log = DeltaLog(self.spark, f"{self.root}/updates", ddl)
+        return self.log
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
-        # A replayed batch id rewrites the same updates to the same folder.
-        updates.write.mode("overwrite").parquet(f"{self.root}/updates/batch_id={batch_id}")
+        # A replayed batch id writes a new attempt that supersedes the old one.
+        self._log_for(updates).write(updates, batch_id)
 
     def start(self, rows: DataFrame, trigger: str | None = "2 seconds", name: str | None = None) -> StreamingQuery:
+        self._log_for(rows)
         writer = (
             rows.writeStream.outputMode("update")
             .foreachBatch(self.write)
@@ -104,8 +114,9 @@ class BucketUpdates:
         return writer.start()
 
     def latest(self, columns: tuple[str, ...]) -> DataFrame:
+        """Each bucket's row from the newest batch that updated it."""
         measures = [c for c in columns if c not in self.keys]
-        updates = self.spark.read.parquet(f"{self.root}/updates")
+        updates = self.log.committed()
         newest = updates.groupBy(*self.keys).agg(
             F.max_by(F.struct(*measures), F.col("batch_id")).alias("m")
         )

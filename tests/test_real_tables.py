@@ -103,3 +103,14 @@ def test_map_reply_is_json_of_distribution(spark, folder):
     assert sorted((x["name"], x["value"]) for x in reply) == dist
     empty = reports.map_reply_json(batch.province_distribution(spark, folder, day="19990101")).first()["reply"]
     assert json.loads(empty) == []
+
+
+def test_one_scan_and_pushed_filters(spark, folder):
+    plan = _plan(batch.all_kpis(spark, folder))
+    assert sum("FileScan" in line and "topup_log" in line for line in plan.split("\n")) == 1
+    assert "ReadSchema: struct<offset:bigint,value:string>" in plan
+    live = _plan(batch.live_minute_report(spark, folder))
+    assert "LessThanOrEqual(timestamp" in live
+    resumed = _plan(batch.resume_from_offsets(spark, folder))
+    assert "In(topic, [topup.notify,topup.notify.retry])" in resumed
+    assert "BroadcastHashJoin" in resumed

@@ -52,9 +52,13 @@ class DeltaLog:
     become folders (they must be the last columns of ``columns``).
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: str, partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, columns: str, partition_by: tuple[str, ...] = (),
+                 commits: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Several logs written by one job can share a commit table, so that one
+        # commit row makes all of a batch's outputs visible together.
+        self.commits = commits or f"{self.root}/commits"
         self.columns = columns
         self.partition_by = tuple(partition_by)
         fields = spark.createDataFrame([], columns).schema.fields
@@ -77,11 +81,15 @@ class DeltaLog:
         no extra job is spent here testing the derived rows for emptiness.
         """
         attempt, now = self._stamp()
+        self.write_data(rows, batch_id, attempt, now)
+        self._append_commits([(int(batch_id), attempt, now)])
+
+    def write_data(self, rows: DataFrame, batch_id: int, attempt: str, now) -> None:
+        """Write an attempt's rows without committing them (see :func:`commit_batch`)."""
         writer = rows.select(*self.names).withColumn("written_at", F.lit(now)).write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/deltas/batch_id={int(batch_id)}/attempt={attempt}")
-        self._append_commits([(int(batch_id), attempt, now)])
 
     def write_many(self, rows: DataFrame) -> None:
         """Store many batches in one job (``rows`` has a ``batch_id`` column)."""
@@ -99,18 +107,16 @@ class DeltaLog:
             .select("batch_id", "attempt", "written_at")
             .distinct()
         )
-        written.write.mode("append").parquet(f"{self.root}/commits")
+        written.write.mode("append").parquet(self.commits)
 
     def _append_commits(self, rows: list) -> None:
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/commits"
-        )
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits)
 
     def committed(self) -> DataFrame:
         """Rows of the newest committed attempt of every batch (with ``batch_id``, ``written_at``)."""
-        if not path_exists(self.spark, f"{self.root}/commits"):
+        if not path_exists(self.spark, self.commits):
             return self.spark.createDataFrame([], self.read_schema)
-        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
         newest = commits.groupBy("batch_id").agg(
             F.max_by("attempt", F.struct("written_at", "attempt")).alias("attempt")
         )
@@ -118,13 +124,21 @@ class DeltaLog:
         return deltas.join(newest, ["batch_id", "attempt"], "left_semi")
 
 
+def commit_batch(spark: SparkSession, commits: str, batch_id: int, attempt: str, now, extra: dict | None = None) -> None:
+    """Append one commit row (with optional extra columns, e.g. batch counts)."""
+    extra = extra or {}
+    schema = COMMIT_SCHEMA + "".join(f", {k} bigint" for k in extra)
+    row = (int(batch_id), attempt, now, *[int(v) for v in extra.values()])
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(commits)
+
+
 class KpiDeltaStore(DeltaLog):
     """Family-tagged KPI rows stored as deltas and read back as totals."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commits: str | None = None):
         # Deltas are small and short-lived (compaction rolls them up), so they
         # are not split by day; compacted generations are.
-        super().__init__(spark, root, KPI_DELTA_COLUMNS + ", day string")
+        super().__init__(spark, root, KPI_DELTA_COLUMNS + ", day string", commits=commits)
 
     def write_delta(self, rows: DataFrame, batch_id: int) -> None:
         self.write(rows, batch_id)

@@ -5,10 +5,11 @@ Each micro-batch is decoded once and cached, then
 1. rejected records go to the quarantine with their reason,
 2. the batch's daily, hourly, province and minute KPI rows are stored as one
    delta under the batch id (see :class:`KpiDeltaStore`),
-3. only then the consumer positions reached by the batch are recorded.
+3. the consumer positions reached by the batch are recorded,
 
-The number of orders in each batch is observed while the delta is written
-(no extra pass) and kept per batch id.
+and one commit row then makes all three visible together, with the batch's
+record and order counts. A reader never sees positions without the KPIs
+they led to.
 
 Recovery uses the stream's checkpoint: an interrupted batch is run again with
 the same id and the same records, and its delta replaces the earlier attempt,
@@ -18,7 +19,10 @@ adds to its own request-time bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +32,7 @@ from rechargeflow.operators.kpis import all_kpis
 from rechargeflow.operators.records import classified_log
 from rechargeflow.operators.rejects import rejects_of
 from rechargeflow.sources.dimension import province_lookup
-from rechargeflow.streaming.delta_store import DeltaLog, KpiDeltaStore
+from rechargeflow.streaming.delta_store import COMMIT_SCHEMA, DeltaLog, KpiDeltaStore, commit_batch
 
 LEDGER_COLUMNS = "group_id string, topic string, `partition` int, next_offset bigint"
 QUARANTINE_COLUMNS = "topic string, `partition` int, `offset` bigint, reason string, value string"
@@ -55,34 +59,35 @@ class KpiStreamJob:
         self.group_id = group_id
         self.service = service
         self.provinces = province_lookup(provinces).cache()
-        self.store = KpiDeltaStore(spark, f"{self.root}/kpis")
-        self.quarantine_log = DeltaLog(spark, f"{self.root}/quarantine", QUARANTINE_COLUMNS)
-        self.ledger_log = DeltaLog(spark, f"{self.root}/ledger", LEDGER_COLUMNS)
-        self.stats_log = DeltaLog(spark, f"{self.root}/batch_stats", "orders bigint")
+        self.commits = f"{self.root}/commits"
+        self.store = KpiDeltaStore(spark, f"{self.root}/kpis", commits=self.commits)
+        self.quarantine_log = DeltaLog(spark, f"{self.root}/quarantine", QUARANTINE_COLUMNS, commits=self.commits)
+        self.ledger_log = DeltaLog(spark, f"{self.root}/ledger", LEDGER_COLUMNS, commits=self.commits)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         classified = classified_log(batch, self.service).persist()
-        if classified.isEmpty():
-            classified.unpersist()
-            return
         try:
+            # One small job fills the cache and counts the batch.
+            fact = F.col("recharge") & F.col("reason").isNull()
+            counts = classified.agg(
+                F.count(F.lit(1)).alias("records"), F.sum(fact.cast("bigint")).alias("orders")
+            ).first()
+            if counts["records"] == 0:
+                return
+            attempt, now = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc)
             rejects = rejects_of(classified, "topic", "partition", "offset")
-            self.quarantine_log.write(rejects, batch_id)
+            self.quarantine_log.write_data(rejects, batch_id, attempt, now)
             facts = facts_of(classified, "topic", "partition", "offset", "timestamp")
-            # The batch's order count is observed while its delta is written.
-            counted = Observation(f"orders-{batch_id}")
-            facts = facts.observe(counted, F.count(F.lit(1)).alias("orders"))
-            self.store.write_delta(all_kpis(facts, self.provinces), batch_id)
-            self.stats_log.write(
-                self.spark.createDataFrame([(int(counted.get["orders"]),)], "orders bigint"), batch_id
-            )
-            positions = classified.groupBy("topic", "partition").agg(
-                (F.max("offset") + 1).alias("next_offset")
-            )
-            self.ledger_log.write(
+            self.store.write_data(all_kpis(facts, self.provinces), batch_id, attempt, now)
+            positions = classified.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+            self.ledger_log.write_data(
                 positions.select(F.lit(self.group_id).alias("group_id"), "topic", "partition", "next_offset"),
-                batch_id,
+                batch_id, attempt, now,
             )
+            # The KPI delta, the quarantine and the new positions become
+            # visible together, with the batch's counts, in one commit row.
+            commit_batch(self.spark, self.commits, batch_id, attempt, now,
+                         {"records": counts["records"], "orders": counts["orders"] or 0})
         finally:
             classified.unpersist()
 
@@ -105,8 +110,11 @@ class KpiStreamJob:
         return self.store.totals()
 
     def batch_orders(self) -> DataFrame:
-        """Per batch id: the number of usable recharge notifications it held."""
-        return self.stats_log.committed().select("batch_id", "orders")
+        """Per batch id: the number of usable recharge notifications it held
+        (from the batch's newest commit)."""
+        commits = self.spark.read.schema(COMMIT_SCHEMA + ", records bigint, orders bigint").parquet(self.commits)
+        newest = commits.groupBy("batch_id").agg(F.max_by("orders", F.struct("written_at", "attempt")).alias("orders"))
+        return newest.select("batch_id", "orders")
 
     def quarantine(self) -> DataFrame:
         return self.quarantine_log.committed()

@@ -27,7 +27,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rechargeflow.config import KPI_TTL, epoch_micros, micros
 from rechargeflow.operators.kpis import FAMILY_COLUMNS, sum_family_rows
+from rechargeflow.operators.retention import last_runs
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string, written_at timestamp"
 KPI_DELTA_COLUMNS = (
@@ -170,6 +172,20 @@ class KpiDeltaStore(DeltaLog):
             parts = compacted.unionByName(parts)
         return sum_family_rows(parts)
 
+    def retained(self, as_of, ttl: dt.timedelta = KPI_TTL) -> DataFrame:
+        """Totals as a reader sees them at ``as_of`` under the 48-hour expiry:
+        a day's writes are the write times of the deltas that hold it; a gap
+        over ``ttl`` restarts the day, and a day last written more than
+        ``ttl`` before ``as_of`` is gone. Works on committed deltas."""
+        as_of_us, ttl_us = epoch_micros(as_of), micros(ttl)
+        deltas = self.committed().where(F.col("written_at") <= F.timestamp_micros(F.lit(as_of_us)))
+        deltas = deltas.withColumn("w_us", F.unix_micros("written_at"))
+        writes = deltas.groupBy("day", "batch_id").agg(F.max("w_us").alias("w_us"))
+        points = writes.select("day", F.col("w_us").alias("seg_start_us"), F.col("w_us").alias("seg_end_us"))
+        runs = last_runs(points, ["day"], ttl_us).where(F.lit(as_of_us) - F.col("last_write_us") <= F.lit(ttl_us))
+        kept = deltas.join(runs.select("day", "run_start_us"), "day").where(F.col("w_us") >= F.col("run_start_us"))
+        return sum_family_rows(kept.select(*FAMILY_COLUMNS))
+
     def compact(self) -> int:
         """Roll every committed delta into a new generation of totals.
 

@@ -110,3 +110,17 @@ def test_daily_success_counter(spark, tmp_path):
     counter.start(stream_bus_table(spark, src), trigger=None).awaitTermination()
     counter.start(stream_bus_table(spark, src), trigger=None).awaitTermination()  # restart adds nothing
     assert rows(counter.counts()) == [("succ-20170412", "20170412", 5), ("succ-20170413", "20170413", 1)]
+
+
+def test_store_retention_restarts_a_day(spark, tmp_path):
+    import datetime as dt
+
+    store = KpiDeltaStore(spark, str(tmp_path / "store"))
+    facts = fact_table(bus_log(spark, GOLDEN))
+    store.write_delta(kpis.all_kpis(facts, provinces(spark)), 0)
+    first = store.committed().agg({"written_at": "max"}).first()[0].replace(tzinfo=dt.timezone.utc)
+    def daily(df):
+        return {r["day"]: r["total"] for r in kpis.family(df, "daily").collect()}
+
+    assert daily(store.retained(first + dt.timedelta(hours=48))) == {"20170412": 8, "20170413": 1}
+    assert daily(store.retained(first + dt.timedelta(hours=49))) == {}

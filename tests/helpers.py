@@ -21,8 +21,7 @@ def bus_log(spark: SparkSession, values, topic="topup.notify", partition=0, star
     return spark.createDataFrame(rows, BUS_SCHEMA)
 
 
-# Province dimension for the tests (codes and names as the reference's own
-# configuration lists them, only the ones the golden log uses).
+# A three-row province dimension for the tests: the codes the golden log uses.
 def provinces(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [("100", "北京"), ("200", "广东"), ("210", "上海")], "province_code string, province_name string"

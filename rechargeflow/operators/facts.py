@@ -28,12 +28,12 @@ FACT_COLUMNS = (
 )
 
 
-def facts_of(classified: DataFrame, *keys: str) -> DataFrame:
+def facts_of(classified: DataFrame, *keys: str, success_code: str = SUCCESS_CODE) -> DataFrame:
     """Facts of classified records, keeping ``keys`` and the wide working
     columns (``result_code, fee, latency_ms, request_wall, notify_wall``) that
     the profile reports use; column pruning drops what a query does not read."""
     c = F.col
-    ok = c("result_code") == SUCCESS_CODE
+    ok = c("result_code") == success_code
     latency = F.unix_millis(c("notify_wall")) - F.unix_millis(c("request_wall"))
     zero = F.lit(0).cast(MONEY)
     return classified.where(c("recharge") & c("reason").isNull()).select(
@@ -55,12 +55,17 @@ def facts_of(classified: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def fact_table(log: DataFrame, service: str = RECHARGE_SERVICE, strict: bool = False) -> DataFrame:
-    """Facts of a bus log, with its ``topic, partition, offset, timestamp``."""
-    classified = classified_log(log, service)
+def fact_table(
+    log: DataFrame, service: str = RECHARGE_SERVICE, strict: bool = False, success_code: str = SUCCESS_CODE
+) -> DataFrame:
+    """Facts of a bus log, with its ``topic, partition, offset, timestamp``.
+
+    ``service`` and ``success_code`` name the counted service and the result
+    code of a success; ``strict`` fails the job on any rejected record."""
+    classified = classified_log(log, service, success_code)
     if strict:
         classified = fail_on_reject(classified)
-    return facts_of(classified, "topic", "partition", "offset", "timestamp")
+    return facts_of(classified, "topic", "partition", "offset", "timestamp", success_code=success_code)
 
 
 def recharge_facts(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:

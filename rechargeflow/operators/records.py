@@ -74,9 +74,10 @@ def service_counts(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame
     ).withColumn("recharge", same_service(F.col("service_name"), service))
 
 
-def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
+def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE, success_code: str = SUCCESS_CODE) -> DataFrame:
     """Adds parsed times, the fee, ``recharge`` and the reject ``reason``
-    (NULL for usable lines and for other services)."""
+    (NULL for usable lines and for other services). A success needs a fee,
+    so ``success_code`` decides the ``missing_fee`` reason."""
     request_text = F.substring("request_id", 1, 17)
     derived = F.struct(
         is_service(service).alias("recharge"),
@@ -94,14 +95,14 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
         .when(c("request_wall").isNull(), F.lit("bad_request_id"))
         .when(c("notify_wall").isNull(), F.lit("bad_notify_time"))
         .when(c("result_code").isNull(), F.lit("missing_result"))
-        .when((c("result_code") == SUCCESS_CODE) & c("charge_fee").isNull(), F.lit("missing_fee"))
+        .when((c("result_code") == success_code) & c("charge_fee").isNull(), F.lit("missing_fee"))
         .when(c("province_code").isNull(), F.lit("missing_province"))
     )
     return with_parsed.withColumn("reason", reason.cast("string"))
 
 
-def classified_log(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFrame:
-    return classify(decode(log), service)
+def classified_log(log: DataFrame, service: str = RECHARGE_SERVICE, success_code: str = SUCCESS_CODE) -> DataFrame:
+    return classify(decode(log), service, success_code)
 
 
 # Reference SQL (DuckDB dialect) for the decoding and classification above,

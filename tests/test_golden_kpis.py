@@ -101,3 +101,9 @@ def test_export_money_text(spark):
     assert kv[("D-20170412", "M:0301")] == "0.00"
     assert kv[("A-20170412", "cost")] == "8700"
     assert kv[("succ-20170412", None)] == "5"
+
+
+def test_service_and_success_code_are_parameters(spark):
+    lines = [GOLDEN[0].replace("reChargeNotifyReq", "payNotifyReq"), GOLDEN[2].replace("reChargeNotifyReq", "payNotifyReq")]
+    facts = fact_ops.fact_table(bus_log(spark, lines), service="PAYNOTIFYREQ", success_code="1001")
+    assert rows(facts, "succ") == [(0,), (1,)]

@@ -24,7 +24,16 @@ def bounded_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(small) if rows <= row_limit else small
 
 
+_PREPARED = "_prepared_province_lookup"
+
+
 def province_lookup(provinces: DataFrame) -> DataFrame:
-    """One row per code (codes are unique; this guards a join against repeats)."""
+    """One row per code (codes are unique; this guards a join against repeats),
+    size-checked for broadcasting. A lookup prepared once (for instance by a
+    streaming job) is returned as it is, without another check per batch."""
+    if getattr(provinces, _PREPARED, False):
+        return provinces
     unique = provinces.groupBy("province_code").agg(F.min("province_name").alias("province_name"))
-    return bounded_broadcast(unique)
+    lookup = bounded_broadcast(unique)
+    setattr(lookup, _PREPARED, True)
+    return lookup

@@ -99,9 +99,11 @@ class DeltaLog:
         tagged = rows.select("batch_id", *self.names).withColumn("attempt", F.lit(attempt)).withColumn(
             "written_at", F.lit(now)
         )
-        tagged.write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by).parquet(
-            f"{self.root}/deltas"
-        )
+        # One task per batch id, so each batch folder gets one file rather
+        # than one file per task that happened to hold some of its rows.
+        tagged.repartition("batch_id").write.mode("append").partitionBy(
+            "batch_id", "attempt", *self.partition_by
+        ).parquet(f"{self.root}/deltas")
         written = (
             self.spark.read.schema(self.read_schema)
             .parquet(f"{self.root}/deltas")

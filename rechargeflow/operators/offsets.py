@@ -101,10 +101,11 @@ def consumer_lag(log: DataFrame, ledger: DataFrame, block: int = OFFSET_BLOCK) -
     partitions = per_block.groupBy("topic", "partition").agg(
         (F.max("top") + 1).alias("end_offset"), F.sum("n").alias("records")
     )
-    # The report pairs every consumer group with every log partition: both
-    # sides are metadata (one row per group, one per partition), never log rows.
-    groups = bounded_broadcast(ledger_rows(ledger).select("group_id").distinct())
-    grid = groups.crossJoin(partitions)
+    # The report pairs every consumer group with every log partition. The
+    # group list (one entry per consumer group) is computed once as a scalar
+    # subquery and expanded on each partition row: no join of log rows.
+    group_list = ledger.select(F.sort_array(F.collect_set("group_id"))).scalar()
+    grid = partitions.select(F.explode(group_list).alias("group_id"), "topic", "partition", "end_offset", "records")
     lag = grid.join(after, list(LEDGER_KEYS), "left").join(in_block, list(LEDGER_KEYS), "left")
     pending = F.when(F.col("next_offset").isNull(), F.col("records")).otherwise(
         F.coalesce("after_blk", F.lit(0)) + F.coalesce("in_blk", F.lit(0))

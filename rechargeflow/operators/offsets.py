@@ -78,18 +78,23 @@ def consumer_lag(log: DataFrame, ledger: DataFrame, block: int = OFFSET_BLOCK) -
 
     # Markers for positions sort before their own block's row, so the running
     # sum at a marker covers exactly the blocks after it.
+    # Both uses of the block table keep the same columns (``top`` too), so
+    # its aggregation and shuffle run once and are reused.
     blocks = per_block.select(
-        "topic", "partition", "blk", "n",
+        "topic", "partition", "blk", "n", "top",
         F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("bigint").alias("next_offset"),
     )
-    markers = positions.select("topic", "partition", "blk", F.lit(0).cast("bigint").alias("n"), "group_id", "next_offset")
+    markers = positions.select(
+        "topic", "partition", "blk", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("top"),
+        "group_id", "next_offset",
+    )
     order = Window.partitionBy("topic", "partition").orderBy(
         F.col("blk").desc(), F.col("group_id").isNotNull().desc()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = (
         blocks.unionByName(markers)
         .withColumn("after_blk", F.sum("n").over(order))
-        .where(F.col("group_id").isNotNull())
+        .where(F.col("group_id").isNotNull() & F.col("top").isNull())
         .select(*LEDGER_KEYS, "next_offset", "after_blk")
     )
     in_block = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rechargeflow.config import KPI_TTL, LOCAL_UTC_OFFSET, MONEY_WIDE, V1_PREFIX, epoch_micros, micros
 from rechargeflow.functions.money import money_text
-from rechargeflow.operators.kpis import CUBE_KEYS, NAMED_FACTS_CTE, with_province_name
+from rechargeflow.operators.kpis import NAMED_FACTS_CTE, with_province_name
 from rechargeflow.operators.retention import _bucketed_cube, last_runs, visible_since
 
 # Store values are read with enough scale for the float noise they carry.

@@ -19,11 +19,26 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Parsing the log is CPU-bound, and a file with one large row group is read
     by one task however many splits it is cut into. Large inputs already give
     thousands of scan partitions and are returned unchanged (no shuffle); a
-    small one is hash-distributed on ``keys`` (record positions, cheap to hash
-    and deterministic, so a retried task gets the same rows) so every core
-    parses a share.
+    smaller one is hash-distributed on ``keys`` (record positions, cheap to
+    hash and deterministic, so a retried task gets the same rows), at about
+    one partition per MB, so the cores share the parse.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
+        return df
+    # About one partition per MB of input (a CPU-bound parse of ~1 MB of JSON
+    # is a fraction of a second), so a small input on a large cluster is not
+    # cut into thousands of tiny tasks.
+    target = min(cores, max(1, _size_in_bytes(df) // SPREAD_BYTES))
+    if target <= current:
+        return df
+    return df.repartition(int(target), *keys)
+
+
+SPREAD_BYTES = 1 << 20
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

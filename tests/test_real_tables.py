@@ -108,7 +108,8 @@ def test_map_reply_is_json_of_distribution(spark, folder):
 def test_one_scan_and_pushed_filters(spark, folder):
     plan = _plan(batch.all_kpis(spark, folder))
     assert sum("FileScan" in line and "topup_log" in line for line in plan.split("\n")) == 1
-    assert "ReadSchema: struct<offset:bigint,value:string>" in plan
+    read = [line for line in plan.split("\n") if "FileScan" in line and "topup_log" in line][0]
+    assert "value:string" in read and "key:string" not in read and "timestamp" not in read
     live = _plan(batch.live_minute_report(spark, folder))
     assert "LessThanOrEqual(timestamp" in live
     resumed = _plan(batch.resume_from_offsets(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargeflow.llm import simhash, vectors
+from rechargeflow.llm import decontaminate, language, secrets, simhash, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link embeddings of equal label with a cosine of 0.98 or more."""
     return vectors.near_vectors(table(spark, tables_dir, "embeddings"), min_cosine=0.98)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each document's language, holding out a fifth of the documents from training."""
+    return language.identify_languages(table(spark, tables_dir, "documents"), folds=5, held_out_fold=0)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passwords, access keys and encoded keys in all documents."""
+    return secrets.find_secrets(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find documents that hold at least 0.8 of a benchmark item's 5-word shingles."""
+    return decontaminate.find_contained_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), shingle_words=5, min_containment=0.8)

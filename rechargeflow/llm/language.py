@@ -115,9 +115,13 @@ def train_language_model(labelled: DataFrame, sample_size: int = 4000) -> Langua
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            counts = [ngram_counts(t.as_py()) for t in b.column(1)]
-            at = [np.flatnonzero(c).astype(np.int32) for c in counts]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([k.tobytes() for k in at], pa.binary()), pa.array([c[k].astype(np.float32).tobytes() for c, k in zip(counts, at)], pa.binary())], ["lang", "buckets", "counts"])
+            buckets, values = [], []
+            for text in b.column(1):
+                counts = ngram_counts(text.as_py())
+                at = np.flatnonzero(counts)
+                buckets.append(at.astype(np.int32).tobytes())
+                values.append(counts[at].astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(buckets, pa.binary()), pa.array(values, pa.binary())], ["lang", "buckets", "counts"])
 
     sample = labelled.where(order < share[F.col("lang")]).orderBy(order).limit(2 * sample_size).select("lang", "text").mapInArrow(sparse, "lang string, buckets binary, counts binary").toPandas()
     sample = sample.sample(frac=1, random_state=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargeflow.llm import decontaminate, language, secrets, simhash, vectors
+from rechargeflow.llm import compression, decontaminate, language, secrets, simhash, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find documents that hold at least 0.8 of a benchmark item's 5-word shingles."""
     return decontaminate.find_contained_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), shingle_words=5, min_containment=0.8)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document by PPM and by word counts, holding out a seventh of the documents from training."""
+    return compression.score_documents(table(spark, tables_dir, "documents"), folds=7, held_out_fold=2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rechargeflow.llm import compression, decontaminate, language, secrets, simhash, vectors
+from rechargeflow.llm import compression, decontaminate, language, secrets, simhash, substrings, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each document by PPM and by word counts, holding out a seventh of the documents from training."""
     return compression.score_documents(table(spark, tables_dir, "documents"), folds=7, held_out_fold=2)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut strings of 200 bytes that occur more than once out of all documents."""
+    return substrings.remove_repeated_strings(table(spark, tables_dir, "documents"), length=200)

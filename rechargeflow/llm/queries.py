@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rechargeflow.llm import compression, decontaminate, language, secrets, simhash, substrings, vectors
+from rechargeflow.llm import compression, decontaminate, language, licenses, quality, secrets, simhash, substrings, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,15 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once out of all documents."""
     return substrings.remove_repeated_strings(table(spark, tables_dir, "documents"), length=200)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade each document and select the good ones: toxic texts are the lowest grade, then poor ones, then good ones."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1)
+    return quality.grade_documents(docs, quality.train_quality_model(docs, labels.select("doc_id", grade.alias("grade"))), select_from=2)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the licence notices in all documents."""
+    return licenses.find_licenses(table(spark, tables_dir, "documents"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargeflow.llm import compression, decontaminate, language, licenses, quality, secrets, simhash, substrings, vectors
+from rechargeflow.llm import compression, decontaminate, language, licenses, pieces, quality, secrets, simhash, substrings, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the licence notices in all documents."""
     return licenses.find_licenses(table(spark, tables_dir, "documents"))
+
+
+def piece_table(folder: str | None = None) -> pieces.PieceTable:
+    """The pieces of ``piece_bpe_32k.model`` in ``folder``, or else in the one that TOKENIZER_DIR names."""
+    return pieces.PieceTable.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents as SentencePiece pieces and check that decoding restores them."""
+    return pieces.encode_documents(table(spark, tables_dir, "documents"), piece_table())

@@ -31,10 +31,10 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "Released into the public domain under CC0 1.0.",
 }
-#: A block is a line; only lines with one of these words can name a licence.
-CUE = re.compile(r"[^\n]*(?:licen[cs]e|public domain|copyright)[^\n]*", re.IGNORECASE)
+#: Only a line with one of these words can name a licence.
+CUE = re.compile(r"licen[cs]e|public domain|copyright", re.IGNORECASE)
 WORDS = re.compile(r"[\w.+-]*\w")
-#: Lines longer than this are cut into overlapping pieces around their cues.
+#: A block is the line around a cue, but no more than this many letters on either side.
 REACH = 200
 
 
@@ -88,16 +88,16 @@ def wording_changes(template: list[str], words: list[str]) -> int:
 
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Lines that may name a licence with their positions; of long lines the surroundings of each cue."""
-    for line in CUE.finditer(text):
-        if len(line[0]) <= 2 * REACH:
-            yield line.start(), line[0]
+    """The surroundings of each cue, with their positions; cues inside a block already given are part of it."""
+    end = -1
+    for cue in CUE.finditer(text):
+        if cue.start() < end:
             continue
-        end = -1
-        for cue in re.finditer(r"licen[cs]e|public domain|copyright", line[0], re.IGNORECASE):
-            if cue.start() >= end:
-                start, end = max(0, cue.start() - REACH), cue.end() + REACH
-                yield line.start() + start, line[0][start:end]
+        low, high = max(0, cue.start() - REACH), cue.end() + REACH
+        start = text.rfind("\n", low, cue.start()) + 1 or low
+        end = text.find("\n", cue.end(), high)
+        end = min(high, len(text)) if end < 0 else end
+        yield start, text[start:end]
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, most_changes: float = 0.15) -> DataFrame:

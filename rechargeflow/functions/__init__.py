@@ -2,7 +2,7 @@
 functions, so they stay inside whole-stage code generation."""
 
 from rechargeflow.functions.json_log import LOG_FIELDS, decoded_log, is_single_object
-from rechargeflow.functions.money import fee_amount, fee_is_valid, money_text
+from rechargeflow.functions.money import fee_amount, is_decimal_text, money_text
 from rechargeflow.functions.service import same_service
 from rechargeflow.functions.times import (
     compact_time,
@@ -17,7 +17,7 @@ __all__ = [
     "decoded_log",
     "is_single_object",
     "fee_amount",
-    "fee_is_valid",
+    "is_decimal_text",
     "money_text",
     "same_service",
     "compact_time",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rechargeflow.config import MONEY
 
 # A finite decimal number: optional sign, digits with an optional point, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def fee_amount(fee: Column, money_type=MONEY) -> Column:
@@ -18,9 +18,9 @@ def fee_amount(fee: Column, money_type=MONEY) -> Column:
     return F.when(fee.rlike(_DECIMAL_TEXT), fee.try_cast(money_type))
 
 
-def fee_is_valid(fee: Column) -> Column:
-    """False only when a fee is present and is not a usable decimal number."""
-    return fee.isNull() | fee_amount(fee).isNotNull()
+def is_decimal_text(fee: Column) -> Column:
+    """Whether the text is a finite decimal number, however large."""
+    return fee.rlike(_DECIMAL_TEXT)
 
 
 def money_text(amount: Column) -> Column:

@@ -21,7 +21,7 @@ from rechargeflow.config import LOCAL_UTC_OFFSET, micros
 def compact_time(text: Column) -> Column:
     """Wall time of a 17-digit ``yyyyMMddHHmmssSSS`` text, or NULL when the text
     is not exactly 17 digits forming a real date and time (month 13, Feb 30 and
-    hour 24 are NULL)."""
+    hour 24 and second 60 are NULL)."""
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")
 
@@ -29,7 +29,7 @@ def compact_time(text: Column) -> Column:
     built = F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), seconds, F.lit("UTC")
     )
-    return F.when(text.rlike("^[0-9]{17}$"), built)
+    return F.when(text.rlike(r"\A[0-9]{12}[0-5][0-9]{4}\z"), built)
 
 
 def epoch_minute_label(epoch_minute: Column) -> Column:

@@ -19,7 +19,7 @@ from rechargeflow.operators.kpis import NAMED_FACTS_CTE, with_province_name
 from rechargeflow.operators.retention import _bucketed_cube, last_runs, visible_since
 
 # Store values are read with enough scale for the float noise they carry.
-STORE_NUMBER = "decimal(38,8)"
+STORE_NUMBER = "decimal(38,18)"
 
 
 def _entry(key: Column, field: Column, amount: Column, is_money: bool) -> Column:
@@ -321,13 +321,13 @@ select key, field, value, last_write from kpi_store where key like 'succ-%' or {
 """
 
 STORE_READBACK_SQL = f"""
-select field as name, round(value::decimal(38,8))::bigint as value
+select field as name, round(value::decimal(38,18))::bigint as value
 from kpi_store where key = 'C-20250601' and {_STORE_VISIBLE}
 """
 
 STORE_MINUTE_LOOKUP_SQL = f"""
-select max(case when field = 'M:2100' then value::decimal(38,8) end)::decimal(38,2) as money,
-       round(max(case when field = 'C:2100' then value::decimal(38,8) end))::bigint as counts
+select max(case when field = 'M:2100' then value::decimal(38,18) end)::decimal(38,2) as money,
+       round(max(case when field = 'C:2100' then value::decimal(38,18) end))::bigint as counts
 from kpi_store where key = 'D-20250601' and {_STORE_VISIBLE}
 """
 
@@ -335,7 +335,7 @@ STORE_CONSISTENCY_CHECK_SQL = """
 with parsed as (
   select case when key like 'succ-%' then 'succ-' else split_part(key, '-', 1) end as family,
          case when key like 'succ-%' then substr(key, 6) else split_part(key, '-', 2) end as day,
-         field, try_cast(value as decimal(38,8)) as x
+         field, try_cast(value as decimal(38,18)) as x
   from kpi_store
 ),
 per_day as (
@@ -382,7 +382,7 @@ KV_STORE_SYNC_SQL = NAMED_FACTS_CTE + """,
 latest_write as (select max("timestamp") as t from topup_log),
 f as (select n.*, epoch_us(n."timestamp") as us from named_facts n, latest_write where n."timestamp" <= latest_write.t),
 inc as (
-  select 'A-' || day as key, 'total' as field, 1::decimal(38,8) as amount, false as is_money, us from f
+  select 'A-' || day as key, 'total' as field, 1::decimal(38,18) as amount, false as is_money, us from f
   union all select 'A-' || day, 'succ', succ, false, us from f
   union all select 'A-' || day, 'money', money, true, us from f
   union all select 'A-' || day, 'cost', cost_ms, false, us from f
@@ -419,8 +419,8 @@ merged as (
 )
 select m.key, m.field,
   case when m.amount is null then m.snap_value
-       when m.is_money then (coalesce(try_cast(m.snap_value as decimal(38,8)), 0) + m.amount)::decimal(38,2)::varchar
-       else round(coalesce(try_cast(m.snap_value as decimal(38,8)), 0) + m.amount)::decimal(38,0)::varchar
+       when m.is_money then (coalesce(try_cast(m.snap_value as decimal(38,18)), 0) + m.amount)::decimal(38,2)::varchar
+       else round(coalesce(try_cast(m.snap_value as decimal(38,18)), 0) + m.amount)::decimal(38,0)::varchar
   end as value,
   make_timestamptz(v.last_us) as last_write
 from merged m join vis v on v.key = m.key

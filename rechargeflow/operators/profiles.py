@@ -41,7 +41,8 @@ def late_arrival_profile(
     request_ms = F.unix_millis("request_wall") - F.lit(off_ms)
     minute_end_ms = F.floor(F.unix_millis("request_wall") / 60_000) * 60_000 + 60_000 - F.lit(off_ms)
     bus_ms = F.unix_millis("timestamp")
-    late = bus_ms > minute_end_ms + F.lit(micros(lateness) // 1000)
+    # Bus times carry microseconds, and a part of a millisecond too late is late.
+    late = F.unix_micros("timestamp") > minute_end_ms * 1000 + F.lit(micros(lateness))
     return facts.groupBy("day").agg(
         F.count(F.lit(1)).alias("facts"),
         F.sum(late.cast("bigint")).alias("late_facts"),

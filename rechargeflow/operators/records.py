@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rechargeflow.config import RECHARGE_SERVICE, SUCCESS_CODE
 from rechargeflow.functions.json_log import LOG_FIELDS, decoded_log, is_single_object, parse_wrapped
-from rechargeflow.functions.money import fee_amount
+from rechargeflow.functions.money import fee_amount, is_decimal_text
 from rechargeflow.functions.service import same_service
 from rechargeflow.functions.times import compact_time
 
@@ -91,7 +91,8 @@ def classify(decoded: DataFrame, service: str = RECHARGE_SERVICE, success_code:
         F.when(c("corrupt"), F.lit("bad_json"))
         .when(c("service_name").isNull(), F.lit("missing_service"))
         .when(~c("recharge"), F.lit(None))
-        .when(c("charge_fee").isNotNull() & c("fee").isNull(), F.lit("bad_fee"))
+        # A failed order's amount doesn't count, so it may be too large to be summed.
+        .when(~is_decimal_text(c("charge_fee")) | (c("charge_fee").isNotNull() & c("fee").isNull() & (c("result_code") == success_code)), F.lit("bad_fee"))
         .when(c("request_wall").isNull(), F.lit("bad_request_id"))
         .when(c("notify_wall").isNull(), F.lit("bad_notify_time"))
         .when(c("result_code").isNull(), F.lit("missing_result"))

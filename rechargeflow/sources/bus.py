@@ -74,7 +74,8 @@ def kafka_options(
     from the earliest offset.
 
     Kafka's cap is a total per trigger, so the per-partition rate is scaled by
-    the partition count and the trigger interval.
+    the partition count and the trigger interval. The job fails if records it has
+    not read are gone; pass ``failOnDataLoss`` in ``extra`` to skip them instead.
     """
     cap = int(records_per_partition_per_second * partitions * trigger_seconds)
     options = {
@@ -82,7 +83,7 @@ def kafka_options(
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": str(max(cap, 1)),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if min_partitions:
         # Split each topic partition's batch so every core parses a share.

@@ -188,6 +188,13 @@ class KpiDeltaStore(DeltaLog):
         kept = deltas.join(runs.select("day", "run_start_us"), "day").where(F.col("w_us") >= F.col("run_start_us"))
         return sum_family_rows(kept.select(*FAMILY_COLUMNS))
 
+    def _unused_generation(self) -> int:
+        """A number that no attempt has used, not even one that broke off before its marker."""
+        if not path_exists(self.spark, f"{self.root}/compacted"):
+            return 1
+        written = self.spark.read.schema(COMPACTED_SCHEMA).parquet(f"{self.root}/compacted")
+        return (written.agg(F.max("generation")).first()[0] or 0) + 1
+
     def compact(self) -> int:
         """Roll every committed delta into a new generation of totals.
 
@@ -197,7 +204,7 @@ class KpiDeltaStore(DeltaLog):
         Returns the new generation number.
         """
         latest = self._latest_compaction()
-        generation = 1 if latest is None else latest[0] + 1
+        generation = self._unused_generation()
         through = self.committed().agg(F.max("batch_id")).first()[0]
         if through is None:
             through = -1

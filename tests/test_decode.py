@@ -1,6 +1,8 @@
 """JSON decoding and the reject reasons, on made-up log lines."""
 
 import pytest
+from rechargeflow.functions.times import compact_time
+from pyspark.sql import functions as F
 
 from rechargeflow.operators import records, rejects
 from rechargeflow.operators.facts import fact_table
@@ -84,8 +86,16 @@ def test_every_line_is_fact_reject_or_other(spark):
 
 
 def test_strict_mode_fails(spark):
-    from pyspark.errors import PySparkException
-
     with pytest.raises(Exception) as err:
         fact_table(bus_log(spark, ["{bad"]), strict=True).collect()
-    assert "rejected log record" in str(err.value) or isinstance(err.value, PySparkException)
+    assert "rejected log record" in str(err.value)
+
+
+def test_times_and_fees_are_checked_to_their_last_character(spark):
+    times = ["20170412030059999", "20170412030060000", "20170412030059999\n", "201704120300599990"]
+    got = spark.createDataFrame([(t,) for t in times], "t string").select(compact_time(F.col("t")).isNotNull().alias("ok"))
+    assert [r["ok"] for r in got.collect()] == [True, False, False, False]
+    line = '{"serviceName":"reChargeNotifyReq","requestId":"20170412030013393001","receiveNotifyTime":"20170412030016393","bussinessRst":"%s","chargefee":"%s","provinceCode":"200"}'
+    cases = [("1001", "1e20"), ("0000", "1e20"), ("0000", "1000\\n"), ("0000", "1000")]
+    reasons = records.classified_log(bus_log(spark, [line % c for c in cases])).orderBy("offset").select("reason")
+    assert [r["reason"] for r in reasons.collect()] == [None, "bad_fee", "bad_fee", None]

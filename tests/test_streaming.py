@@ -1,9 +1,11 @@
 """Streaming laws on the made-up golden log split into micro-batches."""
 
 import os
+import shutil
 
 from rechargeflow.operators import kpis
 from rechargeflow.operators.facts import fact_table
+from rechargeflow.plans import streams
 from rechargeflow.sources.bus import stream_bus_table
 from rechargeflow.streaming.buckets import BUCKET_COLUMNS, BucketUpdates, running_bucket_rows, watermarked_minute_rows
 from rechargeflow.streaming.delta_store import KpiDeltaStore
@@ -124,3 +126,20 @@ def test_store_retention_restarts_a_day(spark, tmp_path):
 
     assert daily(store.retained(first + dt.timedelta(hours=48))) == {"20170412": 8, "20170413": 1}
     assert daily(store.retained(first + dt.timedelta(hours=49))) == {}
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_path):
+    bus_log(spark, GOLDEN).repartition(3).write.parquet(str(tmp_path / "topup_log.parquet"))
+    provinces(spark).write.parquet(str(tmp_path / "province_codes.parquet"))
+    assert rows(streams.recharge_kpi_job(spark, str(tmp_path))) == _batch_kpis(spark)
+    assert streams.log_stream(spark, str(tmp_path)).count() == len(GOLDEN)
+
+
+def test_compaction_repeated_after_a_failure(spark, tmp_path):
+    store = KpiDeltaStore(spark, str(tmp_path / "store"))
+    store.write_delta(kpis.all_kpis(fact_table(bus_log(spark, GOLDEN)), provinces(spark)), 0)
+    store.compact()
+    # As if the first attempt had ended after its totals and before its marker.
+    shutil.rmtree(tmp_path / "store" / "compactions")
+    store.compact()
+    assert rows(store.totals()) == _batch_kpis(spark)

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Lets Spark remove a finished write's shuffle files at once, not when the driver next collects garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folders that stored() made, by the tables that read them.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session, which
@@ -38,4 +42,13 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _made[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that stored() returned, once nothing reads it any more."""
+    jvm, session = table.sparkSession._jvm, table.sparkSession._jsparkSession
+    path = jvm.org.apache.hadoop.fs.Path(_made.pop(table))
+    path.getFileSystem(session.sessionState().newHadoopConf()).delete(path, True)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rechargeflow.llm.storage import stored
+from rechargeflow.llm.storage import discard, stored
 
 #: Difference covers by period; each difference between residues occurs exactly once.
 COVERS = {
@@ -44,7 +44,10 @@ FOUND = "row long, places binary"
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes from each position on. Of n strings, any two that differ have equal ones with a chance of n**2 / 2**65."""
-    width, h = 1, data.astype(np.uint64) + np.uint64(1)
+    if length < 8:
+        width, h = 1, data.astype(np.uint64) + np.uint64(1)
+    else:  # eight bytes from each position on, read in one go
+        width, h = 8, np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,)).copy()
     while width < length:
         step = min(width, length - width)
         mixed = h[: len(h) - step] * np.uint64(0xBF58476D1CE4E5B9 + 2 * width)
@@ -63,7 +66,13 @@ def by_document(places: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> Ite
     cuts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]]) if len(of) else []
     for start, end in zip(cuts, np.r_[cuts[1:], len(of)].astype(int) if len(of) else []):
         k = of[start]
-        yield int(rows[k]), (places[start:end] - starts[k]).astype(np.uint32).tobytes()
+        # Steps between places compress better than the places.
+        yield int(rows[k]), np.diff(places[start:end] - starts[k], prepend=np.uint32(0)).astype(np.uint32).tobytes()
+
+
+def all_places(marks: list[bytes]) -> np.ndarray:
+    """The places that several buckets found in one text."""
+    return np.concatenate([np.cumsum(np.frombuffer(m, np.uint32), dtype=np.int64) for m in marks])
 
 
 def repeated_strings(texts: DataFrame, length: int, candidates: Callable[[int, list[bytes] | None], np.ndarray], buckets: int, part: tuple[int, int] = (0, 1)) -> DataFrame:
@@ -71,7 +80,7 @@ def repeated_strings(texts: DataFrame, length: int, candidates: Callable[[int, l
 
     ``texts``: row, text and marks, from which ``candidates(size, marks)`` tells the
     places of a text. Only strings in the given part of the order are looked at: (k, n)
-    is the k-th of n. Returns row and places (uint32 each) of those that repeat.
+    is the k-th of n. Returns row and places of those that repeat, for each bucket the steps from one to the next (uint32).
 
     A task sends each different string once, so even one that is in every text
     reaches its bucket no more often than there are chunks of texts.
@@ -158,10 +167,9 @@ def joined_places(found: DataFrame) -> DataFrame:
 
 def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
     """For each of ``size`` places, whether one of the stretches of ``width`` places covers it."""
-    edge = np.zeros(size + 1, np.int32)
-    np.add.at(edge, np.clip(starts, 0, size), 1)
-    np.add.at(edge, np.clip(starts + width, 0, size), -1)
-    return np.cumsum(edge[:-1]) > 0
+    opened = np.bincount(np.clip(starts, 0, size), minlength=size + 1)
+    opened -= np.bincount(np.clip(starts + width, 0, size), minlength=size + 1)
+    return np.cumsum(opened[:-1]) > 0
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 4, bytes_per_bucket: int = 256_000_000) -> DataFrame:
@@ -186,11 +194,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 4,
         return at[at < size]
 
     def open_places(size: int, marks: list[bytes] | None) -> np.ndarray:
-        samples = np.frombuffer(b"".join(marks), np.uint32).astype(np.int64)
+        samples = all_places(marks)
         return np.flatnonzero(covered(size, samples - period + 1, period))
 
     samples = joined_places(repeated_strings(texts.withColumn("marks", F.lit(None).cast("array<binary>")), length - period + 1, cover_places, buckets))
-    likely = stored(texts.select("row", "text").join(stored(samples), "row"))
+    samples = stored(samples)
+    likely = stored(texts.select("row", "text").join(samples, "row"))
+    sizes = stored(texts.select("row", "doc_id", "n_bytes", "sha256"))
+    discard(samples)
+    discard(texts)
     parts = [stored(repeated_strings(likely, length, open_places, buckets, (k, passes))) for k in range(passes)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +210,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 4,
             columns: list[list] = [[], [], []]
             for text, marks in zip(b.column(1), b.column(2)):
                 data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
-                gone = covered(len(data), np.frombuffer(b"".join(marks.as_py()), np.uint32).astype(np.int64), length)
+                gone = covered(len(data), all_places(marks.as_py()), length)
                 edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                 for column, x in zip(columns, (int(gone.sum()), hashlib.sha256(data[~gone].tobytes()).hexdigest(), [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])):
                     column.append(x)
@@ -207,7 +219,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 4,
 
     starts = joined_places(reduce(DataFrame.unionByName, parts))
     changed = likely.select("row", "text").join(starts, "row").mapInArrow(cut, "row long, n_removed long, kept string, removed array<struct<start: long, end: long>>")
-    return texts.select("row", "doc_id", "n_bytes", "sha256").join(changed, "row", "left").select(
+    return sizes.join(changed, "row", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce(F.when(F.col("removed").isNotNull(), F.size("removed")), F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept", "sha256").alias("kept_sha256"), "removed",

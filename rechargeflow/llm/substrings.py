@@ -9,8 +9,12 @@ bytes are equal, so are two shorter ones that both start at covered positions
 inside them. Ranking only those, a tenth of all positions, finds every stretch in
 which a repeated string can start.
 
-The suffixes that start there are then sorted one range at a time, and each
-range is dealt into buckets, so neither a task nor the disk ever holds them all.
+Long repeats are settled next, by comparing longer strings at covered positions.
+Of all copies of such a string only the first stays open, to stand for the others.
+
+The suffixes that start at the places still open are then sorted one range at a
+time, and each range is dealt into buckets, so neither a task nor the disk ever
+holds them all.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +42,6 @@ COVERS = {
 }
 #: Strings that a task compares at a time.
 CHUNK = 2_000_000
-#: Marks a string of which a task has already seen two.
-REPORTED = np.uint32(1 << 31)
-FOUND = "row long, places binary"
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -59,110 +61,111 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return h
 
 
-def by_document(places: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Sort places in a chunk of joined texts into the documents they lie in."""
-    places = np.sort(places)
-    of = np.searchsorted(starts, places, side="right") - 1
-    cuts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]]) if len(of) else []
-    for start, end in zip(cuts, np.r_[cuts[1:], len(of)].astype(int) if len(of) else []):
-        k = of[start]
-        # Steps between places compress better than the places.
-        yield int(rows[k]), np.diff(places[start:end] - starts[k], prepend=np.uint32(0)).astype(np.uint32).tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Sorted values as steps from one to the next, which compress better."""
+    return np.diff(np.sort(values), prepend=np.uint32(0)).astype(np.uint32).tobytes()
+
+
+def unpacked(steps: list[bytes] | None) -> np.ndarray:
+    return np.concatenate([np.cumsum(np.frombuffer(m, np.uint32), dtype=np.int64) for m in steps]) if steps else np.zeros(0, np.int64)
 
 
-def all_places(marks: list[bytes]) -> np.ndarray:
-    """The places that several buckets found in one text."""
-    return np.concatenate([np.cumsum(np.frombuffer(m, np.uint32), dtype=np.int64) for m in marks])
+def equal_runs(h: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For values that ``order`` sorts: the smallest index of each value, and for each place in the order the number of its value."""
+    h = h[order]
+    new = np.r_[True, h[1:] != h[:-1]] if len(h) else np.zeros(0, bool)
+    return np.minimum.reduceat(order, np.flatnonzero(new)) if len(h) else order, np.cumsum(new) - 1
 
 
-def repeated_strings(texts: DataFrame, length: int, candidates: Callable[[int, list[bytes] | None], np.ndarray], buckets: int, part: tuple[int, int] = (0, 1)) -> DataFrame:
+def repeats(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first index of each value in the values' order, the indexes of values that occur more than once, and whether each of these is its value's first."""
+    order = np.argsort(h)
+    first, run = equal_runs(h, order)
+    often = np.bincount(run, minlength=len(first))[run] > 1
+    return first, order[often], order[often] == first[run[often]]
+
+
+def repeated_strings(texts: DataFrame, length: int, candidates: Callable[..., np.ndarray], buckets: int, part: tuple[int, int] = (0, 1)) -> DataFrame:
     """Find the strings of ``length`` bytes that start at more than one candidate place.
 
-    ``texts``: row, text and marks, from which ``candidates(size, marks)`` tells the
-    places of a text. Only strings in the given part of the order are looked at: (k, n)
-    is the k-th of n. Returns row and places of those that repeat, for each bucket the steps from one to the next (uint32).
+    ``texts``: row, text and columns of marks, from which ``candidates(size, *marks)``
+    tells the places of a text. Only strings in the given part of the order are looked
+    at: (k, n) is the k-th of n. Returns for each row with such strings marks: packed,
+    twice each place, plus one at the string's first occurrence in the order of rows.
 
-    A task sends each different string once, so even one that is in every text
-    reaches its bucket no more often than there are chunks of texts.
+    A task sends each different string once, so even one that is in every text reaches
+    its bucket no more often than there are chunks of texts. Buckets answer by chunk,
+    and the answers for a chunk are then dealt out to its texts.
     """
     low, high = (int(2**32 * k / part[1]) for k in (part[0], part[0] + 1))
-
-    def send(chunk: list[tuple[int, bytes, np.ndarray]]) -> Iterator[tuple]:
-        rows = np.array([row for row, *_ in chunk], np.int64)
-        starts = np.cumsum([0] + [len(text) for _, text, _ in chunk])[:-1].astype(np.uint32)
-        places, hashes = [], []
-        for start, (_, text, at) in zip(starts, chunk):
-            h = string_hashes(np.frombuffer(text, np.uint8), length)[at]
-            own = (h >> np.uint64(32) >= low) & (h >> np.uint64(32) < high)
-            hashes.append(h[own])
-            places.append((at[own] + start).astype(np.uint32))
-        h, at = np.concatenate(hashes), np.concatenate(places)
-        order = np.argsort(h)
-        h, at = h[order], at[order]
-        new = np.r_[True, h[1:] != h[:-1]] if len(h) else np.zeros(0, bool)
-        again = ~new | ~np.r_[new[1:], True] if len(h) else new
-        known = (rows.tobytes(), starts.tobytes())
-        if again.any():
-            yield int(rows[0] % buckets), None, at[again].tobytes(), *known
-        at = np.where(again, at | REPORTED, at)[new]
-        h = h[new]
+    schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("hashes", pa.binary()), ("places", pa.binary()), ("rows", pa.binary()), ("starts", pa.binary())])
+    answer = pa.schema([schema.field(c) for c in ("chunk", "places", "rows", "starts")])
+
+    def send(chunk: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, sizes, hashes, places = zip(*chunk)
+        starts = np.cumsum([0, *sizes[:-1]])
+        h = np.concatenate(hashes)
+        at = np.concatenate([p + start for p, start in zip(places, starts)]).astype(np.uint32)
+        first, again, is_first = repeats(h)
+        spread = (rows[0] * 0x9E3779B97F4A7C15 % 2**64 >> 32) % buckets
+        sent = [(spread, rows[0], None, packed(at[again] * np.uint32(2) + is_first), np.array(rows, np.int64).tobytes(), starts.tobytes())]
+        h, at = h[first], at[first]
         bucket = ((h >> np.uint64(32)) - np.uint64(low)) * np.uint64(buckets) // np.uint64(high - low)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-        for k in range(buckets):
-            if cuts[k] < cuts[k + 1]:
-                yield k, h[cuts[k] : cuts[k + 1]].tobytes(), at[cuts[k] : cuts[k + 1]].tobytes(), *known
-
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
-    names = ["bucket", "hashes", "places", "rows", "starts"]
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            sent.append((k, rows[0], h[cuts[k] : cuts[k + 1]].tobytes(), at[cuts[k] : cuts[k + 1]].tobytes(), None, None))
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*sent), schema)], schema=schema)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0
         for b in batches:
-            for row, text, marks in zip(*b.columns):
-                text = text.as_py().encode("utf-8", "surrogatepass")
-                if len(text) < length:
+            for row, text, *marks in zip(*b.columns):
+                data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
+                if len(data) < length:
+                    continue
+                at = candidates(len(data) - length + 1, *(m.as_py() for m in marks))
+                if not len(at):
                     continue
-                at = candidates(len(text) - length + 1, marks.as_py())
-                chunk.append((row.as_py(), text, at))
-                held += len(at) // part[1] + len(text) // 16
+                h = string_hashes(data, length)[at]
+                if part[1] > 1:
+                    own = (h >> np.uint64(32) >= low) & (h >> np.uint64(32) < high)
+                    h, at = h[own], at[own]
+                chunk.append((row.as_py(), len(data), h, at))
+                held += len(at) + len(data) // 64
                 if held >= CHUNK:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*send(chunk)), kinds)], names)
+                    yield send(chunk)
                     chunk, held = [], 0
-        if chunk and (rows := list(send(chunk))):
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        if chunk:
+            yield send(chunk)
 
     def match(table: pa.Table) -> pa.Table:
-        sent = [[v.as_py() for v in table[c]] for c in names[1:]]
-        found, all_h, all_at, source = [], [], [], []
-        for k, (h, at, rows, starts) in enumerate(zip(*sent)):
-            if h is None:
-                found += by_document(np.frombuffer(at, np.uint32), np.frombuffer(rows, np.int64), np.frombuffer(starts, np.uint32))
-            else:
-                all_h.append(np.frombuffer(h, np.uint64))
-                all_at.append(np.frombuffer(at, np.uint32))
-                source.append(np.full(len(all_h[-1]), k, np.int32))
-        if all_h:
-            h, at, source = np.concatenate(all_h), np.concatenate(all_at), np.concatenate(source)
-            order = np.argsort(h)
-            h = h[order]
-            new = np.r_[True, h[1:] != h[:-1]]
-            again = order[~new | ~np.r_[new[1:], True]]
-            again = again[at[again] < REPORTED]
-            again = again[np.argsort(source[again], kind="stable")]
-            cuts = np.flatnonzero(np.r_[True, source[again][1:] != source[again][:-1]]) if len(again) else []
-            for part_of in np.split(again, cuts[1:]) if len(again) else []:
-                k = source[part_of[0]]
-                found += by_document(at[part_of], np.frombuffer(sent[2][k], np.int64), np.frombuffer(sent[3][k], np.uint32))
-        rows, places = zip(*found) if found else ((), ())
-        return pa.table({"row": pa.array(rows, pa.int64()), "places": pa.array(places, pa.binary())})
-
-    sent = texts.select("row", "text", "marks").mapInArrow(deal, "bucket int, hashes binary, places binary, rows binary, starts binary")
-    return sent.groupBy("bucket").applyInArrow(match, FOUND)
-
-
-def joined_places(found: DataFrame) -> DataFrame:
-    """One row for each text, with all its places."""
-    return found.groupBy("row").agg(F.collect_list("places").alias("marks"))
+        table = table.sort_by("chunk")
+        known = table.filter(pa.compute.is_valid(table["rows"])).select(answer.names).cast(answer)
+        sent = table.filter(pa.compute.is_valid(table["hashes"]))
+        if not len(sent):
+            return known
+        places = [np.frombuffer(p.as_buffer(), np.uint32) for p in sent["places"]]
+        _, again, is_first = repeats(np.concatenate([np.frombuffer(h.as_buffer(), np.uint64) for h in sent["hashes"]]))
+        ends = np.cumsum([len(p) for p in places])
+        order = np.argsort(again)
+        again, is_first = again[order], is_first[order]
+        found = np.concatenate(places)[again] * np.uint32(2) + is_first
+        cuts = np.searchsorted(again, np.r_[0, ends])
+        hit = np.flatnonzero(np.diff(cuts))
+        own = pa.table([sent["chunk"].take(pa.array(hit)), pa.array([packed(found[cuts[k] : cuts[k + 1]]) for k in hit], pa.binary()), pa.nulls(len(hit), pa.binary()), pa.nulls(len(hit), pa.binary())], schema=answer)
+        return pa.concat_tables([known, own])
+
+    def deal_out(table: pa.Table) -> pa.Table:
+        known = table.filter(pa.compute.is_valid(table["rows"]))
+        rows, starts = (np.frombuffer(known[c][0].as_py(), np.int64) for c in ("rows", "starts"))
+        found = np.sort(unpacked(table["places"].to_pylist()))
+        cuts = np.r_[np.searchsorted(found, 2 * starts), len(found)]
+        hit = np.flatnonzero(np.diff(cuts))
+        return pa.table({"row": rows[hit], "marks": pa.array([packed((found[cuts[k] : cuts[k + 1]] - 2 * starts[k]).astype(np.uint32)) for k in hit], pa.binary())})
+
+    sent = texts.mapInArrow(deal, "bucket int, chunk long, hashes binary, places binary, rows binary, starts binary")
+    answers = sent.groupBy("bucket").applyInArrow(match, "chunk long, places binary, rows binary, starts binary")
+    return answers.groupBy("chunk").applyInArrow(deal_out, "row long, marks binary")
 
 
 def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
@@ -172,7 +175,7 @@ def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(opened[:-1]) > 0
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 4, bytes_per_bucket: int = 256_000_000) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 2, bytes_per_bucket: int = 16_000_000) -> DataFrame:
     """Cut out every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are taken as UTF-8 bytes, a null text as empty. Strings lie within one
@@ -183,42 +186,58 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, passes: int = 4,
     """
     period = max(p for p in COVERS if p == 1 or 2 * p <= length)
     cover = np.array(COVERS[period])
+    longer = length + period - 1
     text = F.coalesce("text", F.lit(""))
     texts = stored(docs.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("sha256")).withColumn("row", F.monotonically_increasing_id()))
     total = texts.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    buckets = int(8 + total // bytes_per_bucket * 8)
+    buckets = int(8 + total // bytes_per_bucket)
 
-    def cover_places(size: int, marks: list[bytes] | None) -> np.ndarray:
+    def cover_places(size: int) -> np.ndarray:
         # A sample is shorter than the strings by period - 1, so it fits at that many more places.
         at = (np.arange(0, size, period)[:, None] + cover).ravel()
         return at[at < size]
 
-    def open_places(size: int, marks: list[bytes] | None) -> np.ndarray:
-        samples = all_places(marks)
-        return np.flatnonzero(covered(size, samples - period + 1, period))
+    def may_repeat(size: int, samples: bytes) -> np.ndarray:
+        return covered(size, (unpacked([samples]) >> 1) - period + 1, period)
 
-    samples = joined_places(repeated_strings(texts.withColumn("marks", F.lit(None).cast("array<binary>")), length - period + 1, cover_places, buckets))
-    samples = stored(samples)
-    likely = stored(texts.select("row", "text").join(samples, "row"))
+    def long_places(size: int, samples: bytes) -> np.ndarray:
+        at = cover_places(size)
+        return at[may_repeat(size, samples)[at]]
+
+    def open_places(size: int, samples: bytes, long: bytes | None) -> np.ndarray:
+        # The strings in a longer one that occurred before are the same as those there.
+        marks = unpacked([long] if long else None)
+        return np.flatnonzero(may_repeat(size, samples) & ~covered(size, marks[marks % 2 == 0] >> 1, period))
+
+    samples = stored(repeated_strings(texts.select("row", "text"), length - period + 1, cover_places, buckets))
+    likely = stored(texts.select("row", "text").join(samples.withColumnRenamed("marks", "samples"), "row"))
     sizes = stored(texts.select("row", "doc_id", "n_bytes", "sha256"))
     discard(samples)
     discard(texts)
-    parts = [stored(repeated_strings(likely, length, open_places, buckets, (k, passes))) for k in range(passes)]
+    long = repeated_strings(likely, longer, long_places, buckets)
+    left = stored(likely.join(long.withColumnRenamed("marks", "long"), "row", "left").select("row", "text", "samples", "long"))
+    discard(likely)
+    parts = [stored(repeated_strings(left, length, open_places, buckets, (k, passes))) for k in range(passes)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             columns: list[list] = [[], [], []]
-            for text, marks in zip(b.column(1), b.column(2)):
+            for text, long, marks in zip(*b.columns[1:]):
                 data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
-                gone = covered(len(data), all_places(marks.as_py()), length)
+                gone = covered(len(data), unpacked(marks.as_py()) >> 1, length)
+                if long.is_valid:
+                    gone |= covered(len(data), unpacked([long.as_py()]) >> 1, longer)
                 edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                 for column, x in zip(columns, (int(gone.sum()), hashlib.sha256(data[~gone].tobytes()).hexdigest(), [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])):
                     column.append(x)
             kinds = [pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
             yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, columns, kinds)], ["row", "n_removed", "kept", "removed"])
 
-    starts = joined_places(reduce(DataFrame.unionByName, parts))
-    changed = likely.select("row", "text").join(starts, "row").mapInArrow(cut, "row long, n_removed long, kept string, removed array<struct<start: long, end: long>>")
+    starts = reduce(DataFrame.unionByName, parts).groupBy("row").agg(F.collect_list("marks").alias("marks"))
+    changed = (
+        left.select("row", "text", "long").join(starts, "row", "left").where("long is not null or marks is not null")
+        .mapInArrow(cut, "row long, n_removed long, kept string, removed array<struct<start: long, end: long>>")
+    )
     return sizes.join(changed, "row", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce(F.when(F.col("removed").isNotNull(), F.size("removed")), F.lit(0)).cast("long").alias("n_spans"),

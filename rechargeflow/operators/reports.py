@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rechargeflow.config import BAND_BOUNDS, LOCAL_UTC_OFFSET, MONEY_SUM, MONEY_WIDE, epoch_micros
+from rechargeflow.config import BAND_BOUNDS, LOCAL_UTC_OFFSET, MONEY_SUM, MONEY_WIDE, epoch_micros, micros
 from rechargeflow.operators.facts import FACTS_CTE
 from rechargeflow.operators.kpis import NAMED_FACTS_CTE
 from rechargeflow.functions.times import (
@@ -82,6 +82,23 @@ def minute_points(minute_kpis: DataFrame) -> DataFrame:
     )
 
 
+def live_chart_replay(facts: DataFrame, second: int = 30, offset: dt.timedelta = LOCAL_UTC_OFFSET) -> DataFrame:
+    """Per request minute, what the chart showed when it read the minute ``second``
+    seconds after its start, beside the minute's final values (with ``day``).
+
+    Only facts that had reached the bus by then were shown; the shown values are
+    null if there were none."""
+    per_minute = F.concat("day", "hour", "minute")
+    start = minute_label_to_epoch_minute(per_minute) * 60_000_000 - F.lit(micros(offset))
+    shown = F.unix_micros("timestamp") <= start + F.lit(second * 1_000_000)
+    return facts.withColumn("shown", shown).groupBy("day", "hour", "minute").agg(
+        F.sum(F.when(F.col("shown"), F.col("succ"))).alias("shown_counts"),
+        F.sum(F.when(F.col("shown"), F.col("money"))).cast("bigint").alias("shown_amount"),
+        F.sum("succ").alias("counts"),
+        F.sum("money").cast("bigint").alias("amount"),
+    ).select(per_minute.alias("label"), "shown_counts", "shown_amount", "counts", "amount", "day")
+
+
 def _series(points: DataFrame, last_minute: int, n: int) -> DataFrame:
     """n rows ending at wall minute ``last_minute``: the points' counts and
     amounts per minute, zeros where there is no point."""
@@ -270,3 +287,15 @@ select day, hour, count(*)::bigint as total, sum(succ)::bigint as succ,
        sum(succ)::double / count(*) as ratio
 from facts group by day, hour
 """
+
+LIVE_CHART_REPLAY_SQL = FACTS_CTE + """,
+timed as (
+  select *, day || hour || minute as label,
+    epoch_us("timestamp") <= epoch_us(strptime(day || hour || minute, '%Y%m%d%H%M')) - 8 * 3600000000 + 30000000 as shown
+  from facts
+)
+select label, sum(succ) filter (where shown)::bigint as shown_counts,
+       trunc(sum(money) filter (where shown))::bigint as shown_amount,
+       sum(succ)::bigint as counts, trunc(sum(money))::bigint as amount
+from timed group by label
+"""

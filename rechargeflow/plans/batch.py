@@ -22,6 +22,8 @@ from rechargeflow.config import (
     run_dir,
 )
 from rechargeflow.operators import facts as fact_ops
+from rechargeflow.operators import episodes
+from rechargeflow.operators import ledger_audit as audit
 from rechargeflow.operators import kpis, kv_store, landing, offsets, profiles, records, rejects, reports, retention
 from rechargeflow.plans.inputs import Inputs
 from rechargeflow.streaming.delta_store import DeltaLog
@@ -292,3 +294,13 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.landing_file_audit(Inputs(spark, tables_dir).landing())
+
+
+def outage_episodes(spark: SparkSession, tables_dir: str, min_minutes: int = 3) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return episodes.outage_episodes(i.facts(), i.provinces(), min_minutes)
+
+
+def ledger_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return audit.ledger_audit(i.stream_commits(), i.ledger(), i.log())

@@ -37,5 +37,8 @@ class Inputs:
     def ledger(self) -> DataFrame:
         return self.spark.read.parquet(self.path("consumer_offsets"))
 
+    def stream_commits(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("stream_commits"))
+
     def kv_snapshot(self) -> DataFrame:
         return self.spark.read.parquet(self.path("kpi_store"))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("topup_log", "landing_lines", "consumer_offsets", "province_codes", "kpi_store")
+TABLES = ("topup_log", "landing_lines", "consumer_offsets", "stream_commits", "province_codes", "kpi_store")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,8 @@ from rechargeflow.operators.facts import fact_table
 from rechargeflow.operators.ledger_audit import ledger_audit
 from rechargeflow.sources.table_store import TableStore, with_expiry
 from rechargeflow.streaming.orders import SettledOrders
+from rechargeflow.plans import jobs
+from rechargeflow.streaming.consumer_group import ConsumerGroupRuns
 from tests.helpers import bus_log, provinces, rows
 
 
@@ -84,3 +86,31 @@ def test_store_forgets_old_fields_and_expired_keys(spark, tmp_path):
     at = write + dt.timedelta(hours=48)
     assert len(rows(store.read(at), "key", "value")) == 3
     assert rows(store.read(at + dt.timedelta(microseconds=1)), "key", "value") == [("A-1", "5"), ("succ-1", "3")]
+
+
+def test_group_continues_where_it_stopped(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    provinces(spark).write.parquet(f"{folder}/province_codes.parquet")
+    spark.createDataFrame([("kpi-live", "topup.notify", 0, 1)], "group_id string, topic string, `partition` int, next_offset long").write.parquet(
+        f"{folder}/consumer_offsets.parquet"
+    )
+    orders = lambda: {r["day"]: r["total"] for r in jobs.resume_consumer_group(spark, folder, out_dir=out).where("family = 'daily'").collect()}
+    bus_log(spark, [notice("202506011000")] * 3).write.parquet(f"{folder}/topup_log.parquet")
+    assert orders() == {"20250601": 2}
+    bus_log(spark, [notice("202506021000")] * 4, start_offset=3).write.mode("append").parquet(f"{folder}/topup_log.parquet")
+    assert orders() == {"20250602": 4}
+    assert orders() == {}
+
+
+def test_daily_runs_count_each_record_once(spark, tmp_path):
+    day = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    # Offset 2 is dated a day before offset 1, so the first run that reaches offset 2 reads both.
+    times = [day + dt.timedelta(days=d) for d in (0, 1, 0, 1, 2)]
+    log = bus_log(spark, [notice("202506011000"), None, notice("202506011000", "1001"), notice("202506011001"), "{bad"], times=times)
+    ledger = spark.createDataFrame([("g", "topup.notify", 0, 1)], "group_id string, topic string, `partition` int, next_offset long")
+    group = ConsumerGroupRuns(spark, str(tmp_path), ledger, "g")
+    for _ in range(2):
+        group.run_days(log)
+        assert rows(group.runs.committed(), "run_day", "from_offset", "until_offset", "records", "orders", "succ") == [
+            ("20250601", 1, 3, 2, 1, 0), ("20250602", 3, 4, 1, 1, 1), ("20250603", 4, 5, 1, 0, 0),
+        ]

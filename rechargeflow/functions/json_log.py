@@ -28,6 +28,9 @@ LOG_FIELDS = (
     ("province_code", "provinceCode"),
 )
 
+# Fields that some producers send as JSON numbers.
+NUMBER_FIELDS = ("result_code", "charge_fee", "province_code")
+
 _RECORD = StructType([StructField(key, StringType()) for _, key in LOG_FIELDS])
 _WRAPPED = ArrayType(_RECORD)
 _STRICT = StructType([StructField("v", StringType())])
@@ -68,15 +71,32 @@ def is_single_object(value: Column, wrapped: Column | None = None) -> Column:
     )
 
 
+#: How deep objects inside a line may be nested for a number in it to keep its text.
+NESTING = 5
+
+
+def _own_fields(value: Column) -> Column:
+    """The line without its string values and the objects inside it."""
+    plain = F.regexp_replace(value, r"\\.", "")
+    plain = F.regexp_replace(plain, r'("[^"]*+"\s*:)|"[^"]*+"', "$1")
+    for _ in range(NESTING):
+        plain = F.regexp_replace(plain, r"(?<=[:,\[]\s{0,9})\{[^{}]*+\}", "0")
+    return plain
+
+
 def _number_as_written(value: Column, key: str, parsed: Column) -> Column:
     """Spark renders a JSON float through a double (``257.90`` becomes ``257.9``).
 
     For values that look like floats, take the number token as written in the
-    line when it denotes the same number; otherwise keep the parsed text.
+    line when it denotes the same number; otherwise keep the parsed text. If the
+    key occurs more than once, objects inside the line are removed first.
     """
-    token = F.regexp_extract(value, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
+    name = '"' + key + r'"\s*:'
+    number = name + r"\s*(-?[0-9][0-9.eE+\-]*)"
+    again = value.rlike("(?s)" + name + ".*" + name)
+    token = F.when(again, F.regexp_extract(_own_fields(value), number, 1)).otherwise(F.regexp_extract(value, number, 1))
     same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
-    return F.when(parsed.rlike("[.eE]") & same, token).otherwise(parsed)
+    return F.when(parsed.rlike(r"\A-?[0-9]+(\.|[eE])[0-9.eE+\-]*\z") & same, token).otherwise(parsed)
 
 
 def decoded_log(value: Column, wrapped: Column | None = None, ok: Column | None = None) -> Column:
@@ -94,7 +114,7 @@ def decoded_log(value: Column, wrapped: Column | None = None, ok: Column | None
     fields = []
     for name, key in LOG_FIELDS:
         col = rec.getField(key)
-        if name == "charge_fee":
+        if name in NUMBER_FIELDS:
             col = _number_as_written(value, key, col)
         fields.append(F.when(ok, col).alias(name))
     return F.struct((~ok).alias("corrupt"), *fields)

@@ -99,3 +99,17 @@ def test_times_and_fees_are_checked_to_their_last_character(spark):
     cases = [("1001", "1e20"), ("0000", "1e20"), ("0000", "1000\\n"), ("0000", "1000")]
     reasons = records.classified_log(bus_log(spark, [line % c for c in cases])).orderBy("offset").select("reason")
     assert [r["reason"] for r in reasons.collect()] == [None, "bad_fee", "bad_fee", None]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up lines: numbers with trailing zeros, and the same keys again inside other objects.
+    lines = [
+        '{"provinceCode":318.10,"bussinessRst":0.00,"chargefee":257.90}',
+        '{"ext":{"a":[{"chargefee":5.00}],"t":"}\\"{"},"chargefee": 5.0,"provinceCode":"318.10"}',
+        '{"chargefee":"7.5","ext":{"chargefee":7.50}}',
+        '{"chargefee":1e3,"provinceCode":318}',
+    ]
+    decoded = records.decode_logs(bus_log(spark, lines)).orderBy("offset").collect()
+    assert [(r["province_code"], r["result_code"], r["charge_fee"]) for r in decoded] == [
+        ("318.10", "0.00", "257.90"), ("318.10", None, "5.0"), (None, None, "7.5"), ("318", None, "1e3"),
+    ]

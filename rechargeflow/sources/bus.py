@@ -9,6 +9,7 @@ how much one micro-batch takes.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,22 @@ def kafka_options(
     return options
 
 
+def starting_offsets(ledger: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
+    """Kafka's ``startingOffsets`` for a group that continues from its stored positions.
+
+    ``partitions`` gives each topic's number of partitions, since Kafka wants all of
+    them named; those without a position start at their earliest record. Pass the
+    result to :func:`kafka_options` in ``extra``. It holds for a new checkpoint only.
+    """
+    earliest = -2
+    starts = {topic: dict.fromkeys(map(str, range(n)), earliest) for topic, n in partitions.items()}
+    own = ledger.where((F.col("group_id") == group_id) & F.col("topic").isin(list(partitions)))
+    # One row per partition of the group.
+    for r in own.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")).collect():
+        starts[r["topic"]][str(r["partition"])] = r["next_offset"]
+    return json.dumps(starts)
+
+
 def read_bus_kafka(spark: SparkSession, options: dict[str, str], stream: bool = True) -> DataFrame:
     """The Kafka log with the same columns as the archived table."""
     reader = spark.readStream if stream else spark.read

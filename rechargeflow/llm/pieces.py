@@ -31,6 +31,7 @@ class PieceTable:
         """``pieces``: id, text with plain spaces, and score. ``byte_ids``: the id of each byte."""
         self.byte_ids = np.array(byte_ids, np.int32)
         self.bytes_of = {i: text.encode() for i, text, _ in pieces} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.spellings = pa.array([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of, default=-1) + 1)], pa.large_binary())
         # Worse than any piece, so bytes only stand for letters that no piece has.
         self.byte_score = min((score for *_, score in pieces), default=0.0) - 10
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -126,7 +127,17 @@ class PieceTable:
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return next(self.spell(pa.array([ids], pa.list_(pa.int32())))).decode("utf-8", "surrogatepass")
+
+    def spell(self, texts: pa.ListArray) -> Iterator[bytes]:
+        """The UTF-8 form of each list of pieces, without the space that encoding puts before a text. A null gives no bytes."""
+        spelled = self.spellings.take(texts.flatten())
+        _, places, letters = spelled.buffers()
+        places = np.frombuffer(places, np.int64, len(spelled) + 1) if len(spelled) else np.zeros(1, np.int64)
+        cuts = places[np.r_[0, np.cumsum(texts.value_lengths().fill_null(0))].astype(np.int64)].tolist()
+        letters = memoryview(letters or b"")
+        for start, end in zip(cuts, cuts[1:]):
+            yield bytes(letters[start + 1 : end])
 
 
 class Encoder:
@@ -177,11 +188,11 @@ def encode_documents(docs: DataFrame, table: PieceTable) -> DataFrame:
         encoder = Encoder(shared.value)
         for whole in batches:
             for k in range(0, whole.num_rows, 1000):
-                b = whole.slice(k, 1000)
-                texts = b.column(1).to_pylist()
+                rows = whole.slice(k, 1000)
+                texts = rows.column(1).to_pylist()
                 pieces = encoder.encode(texts)
-                restored = [None if t is None else shared.value.decode(p.as_py()) == t for t, p in zip(texts, pieces)]
-                yield pa.RecordBatch.from_arrays([b.column(0), pieces, pieces.value_lengths(), pa.array(restored, pa.bool_())], ["doc_id", "pieces", "n_pieces", "restored"])
+                restored = [None if t is None else b == t.encode("utf-8", "surrogatepass") for t, b in zip(texts, shared.value.spell(pieces))]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pieces, pieces.value_lengths(), pa.array(restored, pa.bool_())], ["doc_id", "pieces", "n_pieces", "restored"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, pieces array<int>, n_pieces int, restored boolean")
 
@@ -192,7 +203,8 @@ def decode_documents(encoded: DataFrame, table: PieceTable) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [None if p is None else shared.value.decode(p) for p in b.column(1).to_pylist()]
+            spelled = zip(b.column(1).is_null().to_pylist(), shared.value.spell(b.column(1)))
+            texts = [None if empty else text.decode("utf-8", "surrogatepass") for empty, text in spelled]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")

@@ -95,6 +95,16 @@ def request_latency(log: DataFrame, service: str = RECHARGE_SERVICE) -> DataFram
     )
 
 
+def without_used_text(classified: DataFrame, *keys: str) -> DataFrame:
+    """Classified records as they are stored or cached for several outputs: ``keys``,
+    what :func:`facts_of` needs, and the raw text of rejects only."""
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return classified.select(
+        *keys, "request_id", "province_code", "result_code", "fee", "recharge", "request_wall", "notify_wall",
+        "receive_notify_time", "reason", value,
+    )
+
+
 def batch_order_count(facts: DataFrame) -> DataFrame:
     """Exactly one row: the number of facts."""
     return facts.agg(F.count(F.lit(1)).alias("orders"))
@@ -109,6 +119,7 @@ __all__ = [
     "request_time_keys",
     "request_latency",
     "batch_order_count",
+    "without_used_text",
     "classify",
     "decode",
 ]

@@ -8,13 +8,14 @@ its first record.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.config import LOG_TOPICS
 from rechargeflow.sources.bus import BUS_COLUMNS, only_topics
-from rechargeflow.sources.dimension import bounded_broadcast
 
 LEDGER_KEYS = ("group_id", "topic", "partition")
 # Offsets are grouped in blocks of this many positions for lag counting.
@@ -39,13 +40,26 @@ def resume_from_offsets(
 ) -> DataFrame:
     """Records of ``topics`` at or after the group's stored position.
 
-    The positions (one row per partition of the group) are broadcast after a
-    size check, so the log is filtered where it is read, without a shuffle.
+    The positions (one row per partition of the group, as Kafka's own starting
+    offsets have) become a plain condition on topic, partition and offset. It
+    reaches the scan, so Parquet skips the row groups that were consumed before.
     """
-    positions = bounded_broadcast(group_positions(ledger, group_id))
-    joined = only_topics(log, topics).join(positions, ["topic", "partition"], "left")
-    keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    return joined.where(keep).select(*BUS_COLUMNS)
+    positions = group_positions(ledger, group_id).where(F.col("topic").isin(list(topics))).collect()
+    return only_topics(log, topics).where(_at_or_after(positions, topics)).select(*BUS_COLUMNS)
+
+
+def _at_or_after(positions: Sequence[Row], topics: Sequence[str]) -> Column:
+    """True for records of ``topics`` that ``positions`` leave to be read."""
+    cases = []
+    for topic in topics:
+        own = {r["partition"]: r["next_offset"] for r in positions if r["topic"] == topic}
+        fresh = ~F.col("partition").isin(list(own)) if own else F.lit(True)
+        cases.append((F.col("topic") == topic) & fresh)
+        cases += [(F.col("topic") == topic) & (F.col("partition") == p) & (F.col("offset") >= n) for p, n in own.items()]
+    # Joined pairwise, so that the condition of many partitions isn't nested deeply.
+    while len(cases) > 1:
+        cases = [reduce(or_, cases[i : i + 2]) for i in range(0, len(cases), 2)]
+    return cases[0] if cases else F.lit(False)
 
 
 def offset_ledger(ledger: DataFrame, consumed: DataFrame, group_id: str) -> DataFrame:
@@ -98,7 +112,7 @@ def consumer_lag(log: DataFrame, ledger: DataFrame, block: int = OFFSET_BLOCK) -
         .select(*LEDGER_KEYS, "next_offset", "after_blk")
     )
     in_block = (
-        rows.join(bounded_broadcast(positions), ["topic", "partition", "blk"])
+        rows.join(positions, ["topic", "partition", "blk"])
         .where(F.col("offset") >= F.col("next_offset"))
         .groupBy(*LEDGER_KEYS)
         .agg(F.count(F.lit(1)).alias("in_blk"))

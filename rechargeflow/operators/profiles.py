@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rechargeflow.config import LOCAL_UTC_OFFSET, micros
 from rechargeflow.operators.facts import FACTS_CTE
-from rechargeflow.sources.dimension import bounded_broadcast
 
 
 def repeated_requests(facts: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def unknown_province_codes(facts: DataFrame, provinces: DataFrame) -> DataFrame:
     per_code = facts.groupBy("province_code").agg(
         F.count(F.lit(1)).alias("facts"), F.sum("succ").alias("succ")
     )
-    known = bounded_broadcast(provinces.select("province_code"))
+    known = provinces.select("province_code")
     return per_code.join(known, "province_code", "left_anti")
 
 

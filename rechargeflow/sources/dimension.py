@@ -1,39 +1,15 @@
-"""The province dimension, and broadcasting of small lookup tables."""
+"""The province dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup table that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def read_provinces(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("province_code", "province_name")
 
 
-def bounded_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for a broadcast join only after checking its size.
-
-    Counting at most ``row_limit + 1`` rows is cheap; a table over the limit
-    is joined with a shuffle instead, so a lookup that grows with the data
-    never has to fit in one executor.
-    """
-    rows = small.limit(row_limit + 1).count()
-    return F.broadcast(small) if rows <= row_limit else small
-
-
-_PREPARED = "_prepared_province_lookup"
-
-
 def province_lookup(provinces: DataFrame) -> DataFrame:
-    """One row per code (codes are unique; this guards a join against repeats),
-    size-checked for broadcasting. A lookup prepared once (for instance by a
-    streaming job) is returned as it is, without another check per batch."""
-    if getattr(provinces, _PREPARED, False):
-        return provinces
-    unique = provinces.groupBy("province_code").agg(F.min("province_name").alias("province_name"))
-    lookup = bounded_broadcast(unique)
-    setattr(lookup, _PREPARED, True)
-    return lookup
+    """One row per code (codes are unique; this guards a join against repeats)."""
+    return provinces.groupBy("province_code").agg(F.min("province_name").alias("province_name"))

@@ -13,32 +13,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing the log is CPU-bound, and a file with one large row group is read
-    by one task however many splits it is cut into. Large inputs already give
-    thousands of scan partitions and are returned unchanged (no shuffle); a
-    smaller one is hash-distributed on ``keys`` (record positions, cheap to
-    hash and deterministic, so a retried task gets the same rows), at about
-    one partition per MB, so the cores share the parse.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    # About one partition per MB of input (a CPU-bound parse of ~1 MB of JSON
-    # is a fraction of a second), so a small input on a large cluster is not
-    # cut into thousands of tiny tasks.
-    target = min(cores, max(1, _size_in_bytes(df) // SPREAD_BYTES))
-    if target <= current:
-        return df
-    return df.repartition(int(target), *keys)
-
+#: Session setting: how many partitions the raw log is dealt into before it is parsed.
+PARSE_PARTITIONS = "spark.rechargeflow.parsePartitions"
 
-SPREAD_BYTES = 1 << 20
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan out over as many partitions as the session sets in
+    ``spark.rechargeflow.parsePartitions``, by ``keys`` (record positions, so a
+    retried task gets the same rows).
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    Parsing the log is CPU-bound, and a file with one large row group is read by
+    one task. Set it for such files only: it shuffles the raw text. Without the
+    setting the scan stays as it is.
+    """
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions), *keys) if partitions else df

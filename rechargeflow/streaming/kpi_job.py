@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rechargeflow.config import LIVE_GROUP, RECHARGE_SERVICE
-from rechargeflow.operators.facts import facts_of
+from rechargeflow.operators.facts import facts_of, without_used_text
 from rechargeflow.operators.kpis import all_kpis
 from rechargeflow.operators.records import classified_log
 from rechargeflow.operators.rejects import rejects_of
@@ -53,11 +53,13 @@ class KpiStreamJob:
     """
 
     def __init__(self, spark: SparkSession, root: str, provinces: DataFrame,
-                 group_id: str = LIVE_GROUP, service: str = RECHARGE_SERVICE):
+                 group_id: str = LIVE_GROUP, service: str = RECHARGE_SERVICE, compact_every: int = 1000):
+        """``compact_every``: batches after which the KPI deltas are rolled up."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.group_id = group_id
         self.service = service
+        self.compact_every = compact_every
         self.provinces = province_lookup(provinces).cache()
         self.commits = f"{self.root}/commits"
         self.store = KpiDeltaStore(spark, f"{self.root}/kpis", commits=self.commits)
@@ -65,7 +67,9 @@ class KpiStreamJob:
         self.ledger_log = DeltaLog(spark, f"{self.root}/ledger", LEDGER_COLUMNS, commits=self.commits)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classified_log(batch, self.service).persist()
+        classified = without_used_text(
+            classified_log(batch, self.service), "topic", "partition", "offset", "timestamp"
+        ).persist()
         try:
             # One small job fills the cache and counts the batch.
             fact = F.col("recharge") & F.col("reason").isNull()
@@ -88,6 +92,8 @@ class KpiStreamJob:
             # visible together, with the batch's counts, in one commit row.
             commit_batch(self.spark, self.commits, batch_id, attempt, now,
                          {"records": counts["records"], "orders": counts["orders"] or 0})
+            if (batch_id + 1) % self.compact_every == 0:
+                self.store.compact()
         finally:
             classified.unpersist()
 
@@ -106,13 +112,14 @@ class KpiStreamJob:
 
     # -- readers -----------------------------------------------------------------
 
-    def totals(self) -> DataFrame:
-        return self.store.totals()
+    def totals(self, day: str | None = None) -> DataFrame:
+        """The stored KPI rows, or those of one day without reading the others' totals."""
+        return self.store.totals(day=day)
 
     def batch_orders(self) -> DataFrame:
         """Per batch id: the number of usable recharge notifications it held
         (from the batch's newest commit)."""
-        commits = self.spark.read.schema(COMMIT_SCHEMA + ", records bigint, orders bigint").parquet(self.commits)
+        commits = self.spark.read.schema(COMMIT_SCHEMA + ", segment bigint, records bigint, orders bigint").parquet(self.commits)
         newest = commits.groupBy("batch_id").agg(F.max_by("orders", F.struct("written_at", "attempt")).alias("orders"))
         return newest.select("batch_id", "orders")
 

@@ -143,3 +143,30 @@ def test_compaction_repeated_after_a_failure(spark, tmp_path):
     shutil.rmtree(tmp_path / "store" / "compactions")
     store.compact()
     assert rows(store.totals()) == _batch_kpis(spark)
+
+
+def test_readers_open_only_what_compaction_left(spark, tmp_path):
+    store = KpiDeltaStore(spark, str(tmp_path / "store"), segment_batches=1)
+    families = kpis.all_kpis(fact_table(bus_log(spark, GOLDEN)), provinces(spark)).cache()
+    for batch_id in range(3):
+        store.write_delta(families.where(f"hash(day, family) % 3 = {batch_id} or hash(day, family) % 3 = -{batch_id}"), batch_id)
+    store.compact()
+    store.compact()
+    store.write_delta(families.where("day = '20170413'"), 3)
+    opened = {f.split("/store/")[1].split("/")[0:2][1] for f in store.totals().inputFiles() if "/commits/" not in f}
+    assert opened == {"generation=2", "segment=3"}
+    day = store.totals(day="20170413")
+    assert rows(day) == rows(store.totals().where("day = '20170413'"))
+    assert {r["total"] for r in kpis.family(day, "daily").collect()} == {2}
+    assert "PartitionFilters: [isnotnull(day" in day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_job_compacts_its_deltas(spark, tmp_path):
+    job = KpiStreamJob(spark, str(tmp_path / "job"), provinces(spark), compact_every=2)
+    for batch_id, part in enumerate((GOLDEN[:3], GOLDEN[3:8], GOLDEN[8:])):
+        job.process_batch(bus_log(spark, part, start_offset=10 * batch_id), batch_id)
+    assert os.listdir(tmp_path / "job" / "kpis" / "compacted").count("generation=1") == 1
+    assert rows(job.totals()) == _batch_kpis(spark)
+    # A batch that is run again after it was rolled up still counts once.
+    job.process_batch(bus_log(spark, GOLDEN[3:8], start_offset=10), 1)
+    assert rows(job.totals()) == _batch_kpis(spark)

@@ -114,4 +114,5 @@ def test_one_scan_and_pushed_filters(spark, folder):
     assert "LessThanOrEqual(timestamp" in live
     resumed = _plan(batch.resume_from_offsets(spark, folder))
     assert "In(topic, [topup.notify,topup.notify.retry])" in resumed
-    assert "BroadcastHashJoin" in resumed
+    # Positions are a condition on the scan, not a join.
+    assert "Join" not in resumed

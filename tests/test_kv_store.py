@@ -55,6 +55,12 @@ def test_expiry_boundary_and_counters(spark):
     assert kept == {"A-1", "succ-3", "A-4"}
 
 
+def test_amounts_are_rounded_once(spark):
+    # Rounding to fewer decimals first would turn the first amount into 12.01.
+    snap = _snapshot(spark, [("D-d", "M:0100", "12.004999999999999", T0), ("D-d", "M:0101", "12.005", T0)])
+    assert [kv_store.store_minute_lookup(snap, "d", m, T0).first()["money"] for m in ("0100", "0101")] == [D("12.00"), D("12.01")]
+
+
 def test_consistency_check_and_lookups(spark):
     snap = _snapshot(spark, [
         ("A-d", "total", "3", T0), ("A-d", "succ", "2", T0), ("A-d", "money", "10.004", T0),

@@ -13,6 +13,9 @@ def test_kafka_options_subscribe_from_earliest_with_a_total_cap():
     assert opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == str(10_000 * 6 * 2)
     assert opts["minPartitions"] == "48"
+    # Records that are gone before they were read stop the job, unless the caller wants to skip them.
+    assert opts["failOnDataLoss"] == "true"
+    assert kafka_options("broker:9092", extra={"failOnDataLoss": "false"})["failOnDataLoss"] == "false"
 
 
 def test_topics_match_exactly(spark):

@@ -68,3 +68,20 @@ def test_document_scores(spark):
     score = {r["doc_id"]: r["score"] for r in got}
     assert all(s < 0 for s in score.values()) and score[102] > -200_000
     assert score_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("order", [0, 1, 4])
+def test_rare_strings_count_as_much_as_frequent_ones(spark, order):
+    rng = random.Random(7)
+    rows = [(k, "".join(rng.choice("aaabcdé ") for _ in range(rng.randrange(50)))) for k in range(40)] + [(50, None), (None, "zebra zebra")]
+    held = lambda i: i is None or crc32(str(i).encode()) % 7 == 2
+    levels = counted([(t or "").encode() for i, t in rows if not held(i)], order)
+
+    def score(text):
+        whole = bytes([PAD]) * order + text + bytes([END])
+        return sum(math.log10(byte_probability(levels, order, whole[k : k + order], whole[k + order])) for k in range(len(text) + 1))
+
+    expected = {i: pytest.approx(score((t or "").encode())) for i, t in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for most in (0, 20, 1_000_000):
+        assert {r["doc_id"]: r["score"] for r in score_documents(docs, order=order, most_strings=most).collect()} == expected

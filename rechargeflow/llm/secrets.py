@@ -37,9 +37,11 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-ENCODED = re.compile(r"[A-Za-z0-9+/_=-]{40,}")
-#: Key files break base64 into lines between these marks.
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*KEY-----")
+# An equals sign inside a run parts a name from its value.
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+#: Key files break base64 into lines between these marks. In JSON and in settings the breaks are escaped.
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*KEY-----")
+BREAKS = re.compile(r"\\+[nrt]|\s+")
 # Starting only at the front of a run keeps the search linear in the length of the text.
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -51,7 +53,7 @@ INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06,
 
 def decoded(text: str) -> Iterator[bytes]:
     """What the text stands for in hex and in either alphabet of base64."""
-    text = "".join(text.split())
+    text = BREAKS.sub("", text)
     if len(text) % 2 == 0 and re.fullmatch(r"[0-9a-fA-F]+", text):
         yield bytes.fromhex(text)
     body = text.rstrip("=").replace("-", "+").replace("_", "/")
@@ -109,6 +111,20 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0] in SSH_TYPES
 
 
+def key_kind(data: bytes) -> str | None:
+    """The kind of key that the bytes are, or that a key file in them holds."""
+    if is_der_key(data):
+        return "der_key"
+    if is_ssh_key(data):
+        return "ssh_key"
+    if b"-----BEGIN " in data:
+        for m in ARMOURED.finditer(data.decode("latin-1")):
+            for inner in decoded(m[1]):
+                if is_der_key(inner) or is_ssh_key(inner):
+                    return "der_key" if is_der_key(inner) else "ssh_key"
+    return None
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the part before the first dot is a JSON header that names a signing algorithm."""
     for header in decoded(text.partition(".")[0]):
@@ -138,8 +154,7 @@ def confirmed_spans(text: str) -> list[Span]:
         if any(m.start() < end and start < m.end() for start, end in found):
             continue  # a line of a key file that is already reported whole
         for data in decoded(body):
-            if is_der_key(data) or is_ssh_key(data):
-                kind = "der_key" if is_der_key(data) else "ssh_key"
+            if kind := key_kind(data):
                 found[m.start(), m.end()] = Span(m.start(), 3 + CONFIRMED_KINDS.index(kind), m.end(), kind)
                 break
     tokens = [Span(m.start(), 5, m.end(), "signed_token") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]

@@ -46,6 +46,20 @@ def test_structure_confirms_encoded_keys():
     assert kinds("A" * 100) == kinds(base64.b64encode(b"plain words, no key at all. " * 4).decode()) == []
 
 
+def test_keys_in_settings_and_key_files():
+    body = base64.b64encode(RSA_KEY).decode()
+    assert kinds(f"PRIVATE_KEY={body}") == [("der_key", body)]
+    lines = base64.encodebytes(RSA_KEY).decode()
+    armoured = f"-----BEGIN PRIVATE KEY-----\n{lines}-----END PRIVATE KEY-----"
+    for escaped in (armoured.replace("\n", "\\n"), armoured.replace("\n", "\\\\r\\\\n")):
+        assert kinds(f'{{"private_key": "{escaped}\\n"}}') == [("der_key", escaped)]
+    whole_file = base64.b64encode(armoured.encode()).decode()
+    assert kinds(f"client-key-data: {whole_file}") == [("der_key", whole_file)]
+    assert redact(f"PRIVATE_KEY={body} {whole_file}") == "PRIVATE_KEY=[secret] [secret]"
+    certificate = armoured.replace("PRIVATE KEY", "CERTIFICATE")
+    assert kinds(base64.b64encode(certificate.encode()).decode()) == []
+
+
 def test_secret_rows_and_redaction(spark):
     rows = [(1, f"a secret={'q' * 9} {TOKEN}"), (2, None), (3, ""), (None, "x" * 200_000), (3, "ab" * 12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

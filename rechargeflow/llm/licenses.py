@@ -1,17 +1,19 @@
-"""Licence notices in texts, recognised by conditional compression.
+"""Licence notices in texts, recognised by wording and conditional compression.
 
-A block of text that shares its wording with a licence compresses much better when
-the compressor knows the licence. So each candidate block is compressed alone and
-with every template as a raw dictionary, the templates are ranked by the bytes they
-save, and the best ones are confirmed by comparing words.
+A text that shares its wording with a licence compresses much better when the
+compressor knows the licence. The surroundings of each cue are aligned with every
+template word by word. Where the wording agrees, the bytes that the template saves as
+a raw dictionary confirm it, and of templates that claim the same place the closest stays.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -31,93 +33,138 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "Released into the public domain under CC0 1.0.",
 }
-#: Only a line with one of these words can name a licence.
+WORDINGS = [*TEMPLATES.items()]
+#: Every template has one of these words.
 CUE = re.compile(r"licen[cs]e|public domain|copyright", re.IGNORECASE)
 WORDS = re.compile(r"[\w.+-]*\w")
-#: A block is the line around a cue, but no more than this many letters on either side.
-REACH = 200
+VERSION = re.compile(r"v?(\d+)(\.0)?")
+#: Letters on either side of a cue that hold any template around it, with comment marks and indents.
+REACH = 600
+
+
+class Notice(NamedTuple):
+    start: int
+    end: int
+    license: str
+    saved: int
+    changes: int
+    words: int
+
+
+def as_word(text: str) -> str:
+    """In lower case; v2.0, 2.0 and 2 are the same version."""
+    version = VERSION.fullmatch(text := text.lower())
+    return version[1] if version else text
 
 
 def words_of(text: str) -> list[str]:
-    return WORDS.findall(text.lower())
+    return [as_word(w) for w in WORDS.findall(text)]
+
+
+def changes_by_end(template: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each place in ``words``, the fewest words to change, drop or add so that the template ends there."""
+    steps = np.arange(len(words) + 1)
+    row = np.zeros(len(words) + 1, np.int64)
+    for k, word in enumerate(template, 1):
+        best = row + 1
+        best[1:] = np.minimum(best[1:], row[:-1] + (words != word))
+        best[0] = k
+        row = np.minimum.accumulate(best - steps) + steps
+    return row
 
 
 class Templates:
-    """Compressors primed with each template."""
+    """Finds the templates' wordings in a block of text."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, wordings: list[tuple[str, str]], most_changes: float):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.primed = {
-            name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for name, text in templates.items()
-        }
-        self.words = {name: words_of(text) for name, text in templates.items()}
-        self.known: dict[str, tuple[str, int, int] | None] = {}
-
-    def best(self, block: str, most_changes: float) -> tuple[str, int, int] | None:
-        """Template, bytes saved and changed words of the block's licence, or None."""
-        if block not in self.known:
-            if len(self.known) >= 10_000:
-                self.known.clear()
-            self.known[block] = self.rank(block, most_changes)
-        return self.known[block]
-
-    def rank(self, block: str, most_changes: float) -> tuple[str, int, int] | None:
-        data, words = block.lower().encode("utf-8", "surrogatepass"), words_of(block)
-        size = len(self.alone.compress(data))
-        saved = {name: size - len(c.compress(data)) for name, c in self.primed.items()}
-        found = None
-        for name in sorted(saved, key=lambda n: (-saved[n], n)):
-            # Templates that share their wording save about the same; the words decide between them.
-            if saved[name] <= 0 or found and saved[name] < 0.6 * found[1]:
-                break
-            changes = wording_changes(self.words[name], words)
-            if changes <= most_changes * len(self.words[name]) and (not found or changes < found[2]):
-                found = (name, saved[name], changes)
-        return found
-
-
-def wording_changes(template: list[str], words: list[str]) -> int:
-    """Words of the template that are missing, replaced or interrupted by others in the block; words around it don't count."""
-    same = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(template)
-    missing = len(template) - sum(m.size for m in same)
-    between = same[-1].b + same[-1].size - same[0].b - sum(m.size for m in same)
-    return max(missing, between)
+        self.ids: dict[str, int] = {}
+        self.all = []
+        for name, text in wordings:
+            words = words_of(text)
+            ids = np.array([self.ids.setdefault(w, len(self.ids)) for w in words])
+            # Versions and dates tell licences apart, so they can't differ.
+            fixed = {self.ids[w] for w in words if w[0].isdigit()}
+            self.all.append((name, ids, set(ids.tolist()), fixed, int(most_changes * len(ids)), self.primed(text)))
+
+    @staticmethod
+    def primed(text: str) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def saved(self, text: str, primed: zstandard.ZstdCompressor) -> int:
+        data = text.lower().encode("utf-8", "surrogatepass")
+        return len(self.alone.compress(data)) - len(primed.compress(data))
+
+    def notices(self, block: str) -> Iterator[Notice]:
+        """All places in the block where a template's wording stands."""
+        places = list(WORDS.finditer(block))
+        words = np.array([self.ids.get(as_word(m[0]), -1) for m in places], np.int64)
+        there = set(words.tolist())
+        for name, template, every, fixed, most, primed in self.all:
+            if len(every - there) > most or not fixed <= there:
+                continue
+            parts = [(0, len(words))]
+            while parts:
+                low, high = parts.pop()
+                if high - low < len(template) - most:
+                    continue
+                row = changes_by_end(template, words[low:high])
+                end = low + int(row.argmin())
+                changes = int(row.min())
+                if changes > most:
+                    continue
+                start = end - int(changes_by_end(template[::-1], words[low:end][::-1]).argmin())
+                parts += [(low, start), (end, high)]
+                if fixed <= set(words[start:end].tolist()):
+                    first, last = places[start].start(), places[end - 1].end()
+                    if (saved := self.saved(block[first:last], primed)) > 0:
+                        yield Notice(first, last, name, saved, changes, len(template))
 
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """The surroundings of each cue, with their positions; cues inside a block already given are part of it."""
-    end = -1
+    """Blocks with their positions. They overlap, so that each cue has its whole surroundings in one."""
+    start = end = -1
     for cue in CUE.finditer(text):
-        if cue.start() < end:
-            continue
-        low, high = max(0, cue.start() - REACH), cue.end() + REACH
-        start = text.rfind("\n", low, cue.start()) + 1 or low
-        end = text.find("\n", cue.end(), high)
-        end = min(high, len(text)) if end < 0 else end
+        if start >= 0 and cue.end() + REACH > start + 4 * REACH:
+            yield start, text[start:end]
+            start = -1
+        if start < 0:
+            start = max(0, cue.start() - REACH)
+        end = cue.end() + REACH
+    if start >= 0:
         yield start, text[start:end]
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, most_changes: float = 0.15) -> DataFrame:
+def closest(found: set[Notice]) -> list[Notice]:
+    """Of notices that overlap, the one with the smallest share of changed words, then the longest."""
+    kept: list[Notice] = []
+    for n in sorted(found, key=lambda n: (n.changes / n.words, -n.words, -n.saved, n)):
+        at = bisect_left(kept, n)
+        if (not at or kept[at - 1].end <= n.start) and (at == len(kept) or n.end <= kept[at].start):
+            kept.insert(at, n)
+    return kept
+
+
+def find_licenses(docs: DataFrame, wordings: list[tuple[str, str]] = WORDINGS, most_changes: float = 0.15) -> DataFrame:
     """Find licence notices in the whole text of every document.
 
     Returns one row for each notice: doc_id, license, start (in code points), block
-    (the text compared), saved_bytes and changed_words. A block is confirmed if at
+    (the notice as it stands), saved_bytes and changed_words. A notice is confirmed if at
     most ``most_changes`` of the template's words differ. Documents without a notice,
     and null texts, give no row.
     """
     names = ["doc_id", "license", "start", "block", "saved_bytes", "changed_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Templates(templates)
+        known = Templates(wordings, most_changes)
         for b in batches:
             found = []
-            for k, text in enumerate(b.column(1)):
-                for start, block in blocks(text.as_py() or ""):
-                    if best := known.best(block, most_changes):
-                        found.append((k, best[0], start, block, best[1], best[2]))
+            for k, value in enumerate(b.column(1)):
+                text = value.as_py() or ""
+                notices = set()
+                for start, block in blocks(text):
+                    notices.update(n._replace(start=start + n.start, end=start + n.end) for n in known.notices(block))
+                found += [(k, n.license, n.start, text[n.start : n.end], n.saved, n.changes) for n in closest(notices)]
             rows, *columns = zip(*found) if found else [()] * 6
             kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], names)

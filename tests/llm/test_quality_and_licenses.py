@@ -49,3 +49,14 @@ def test_licences_by_wording(spark):
 @pytest.mark.parametrize("text", ["license " * 1000, "copyright" * 5000])
 def test_cues_without_a_licence(spark, text):
     assert find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() == 0
+
+
+def licences(spark, texts):
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[r["license"] for r in sorted(got, key=lambda r: r["start"]) if r["doc_id"] == k] for k in range(len(texts))]
+
+
+def test_every_notice_of_a_long_line(spark):
+    both = f"{TEMPLATES['MIT']} {TEMPLATES['Apache-2.0']}"
+    texts = [both, *("word " * 500 + "copyright " + "x" * n + " " + both + " word" * 500 for n in range(150, 2500, 47)), "copyright words " * 400 + both]
+    assert licences(spark, texts) == [["MIT", "Apache-2.0"]] * len(texts)

@@ -4,6 +4,7 @@ A text that shares its wording with a licence compresses much better when the
 compressor knows the licence. The surroundings of each cue are aligned with every
 template word by word. Where the wording agrees, the bytes that the template saves as
 a raw dictionary confirm it, and of templates that claim the same place the closest stays.
+Licence tags name their licences exactly and are read as they stand.
 """
 
 from __future__ import annotations
@@ -33,11 +34,40 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "Released into the public domain under CC0 1.0.",
 }
-WORDINGS = [*TEMPLATES.items()]
+#: Versions of the GNU licences with the words of their names and the date in their titles.
+GNU = {
+    "GPL-3.0": ("General", "3", "29 June 2007"), "GPL-2.0": ("General", "2", "June 1991"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"), "LGPL-2.1": ("Lesser General", "2.1", "February 1999"), "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: More wordings: standard file headers, and from the licences' own texts the title or the passage that tells them apart.
+WORDINGS = [
+    *TEMPLATES.items(),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors \"as is\""),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    *((name, f"GNU {kind} Public License Version {version}, {date}") for name, (kind, version, date) in GNU.items()),
+    *((name, f"licensed under the GNU {kind} Public License, version {version}") for name, (kind, version, _) in GNU.items()),
+    *(
+        (name, f"is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License")
+        for name, (kind, version, _) in GNU.items()
+    ),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in CREATIVE_COMMONS),
+    *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in CREATIVE_COMMONS.items()),
+]
 #: Every template has one of these words.
-CUE = re.compile(r"licen[cs]e|public domain|copyright", re.IGNORECASE)
+CUE = re.compile(r"licen[cs]e|public domain|copyright|written permission", re.IGNORECASE)
 WORDS = re.compile(r"[\w.+-]*\w")
 VERSION = re.compile(r"v?(\d+)(\.0)?")
+#: A tag and its expression, such as "(MIT OR Apache-2.0)".
+TAG = re.compile(r"(?i:SPDX-License-Identifier):[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.ASCII)
+TAG_PART = re.compile(r"(WITH[ \t]+\(*)?([A-Za-z0-9](?:[\w.+-]*[\w+])?)", re.ASCII)
 #: Letters on either side of a cue that hold any template around it, with comment marks and indents.
 REACH = 600
 
@@ -120,6 +150,14 @@ class Templates:
                     if (saved := self.saved(block[first:last], primed)) > 0:
                         yield Notice(first, last, name, saved, changes, len(template))
 
+    def tags(self, text: str) -> Iterator[Notice]:
+        """The licences that tags name, without "only" or "or later"."""
+        for tag in TAG.finditer(text):
+            for part in TAG_PART.finditer(text, tag.start(1), tag.end(1)):
+                if not part[1] and part[2] not in ("AND", "OR", "NONE", "NOASSERTION"):
+                    name = re.sub(r"(-only|-or-later|\+)$", "", part[2])
+                    yield Notice(part.start(2), part.end(2), name, self.saved(part[2], self.primed(name)), 0, 1)
+
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:
     """Blocks with their positions. They overlap, so that each cue has its whole surroundings in one."""
@@ -161,7 +199,7 @@ def find_licenses(docs: DataFrame, wordings: list[tuple[str, str]] = WORDINGS, m
             found = []
             for k, value in enumerate(b.column(1)):
                 text = value.as_py() or ""
-                notices = set()
+                notices = set(known.tags(text))
                 for start, block in blocks(text):
                     notices.update(n._replace(start=start + n.start, end=start + n.end) for n in known.notices(block))
                 found += [(k, n.license, n.start, text[n.start : n.end], n.saved, n.changes) for n in closest(notices)]

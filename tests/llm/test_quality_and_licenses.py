@@ -56,6 +56,47 @@ def licences(spark, texts):
     return [[r["license"] for r in sorted(got, key=lambda r: r["start"]) if r["doc_id"] == k] for k in range(len(texts))]
 
 
+def test_licence_texts_headers_and_tags(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    third = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    gpl = """# This program is free software%s you can redistribute it and/or modify
+# it under the terms of the GNU %s Public License as published by
+# the Free Software Foundation, either version %s of the License, or
+# (at your option) any later version."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file */"""
+    texts = {
+        "This project is licensed under the MIT License": ["MIT"], mit: ["MIT"],
+        bsd % third: ["BSD-3-Clause"], bsd % "": ["BSD-2-Clause"], mpl: ["MPL-2.0"],
+        gpl % (":", "General", "3"): ["GPL-3.0"], gpl % (";", "General", "2"): ["GPL-2.0"], gpl % (":", "Affero General", "3"): ["AGPL-3.0"], gpl % (":", "General", "1"): [],
+        "// SPDX-License-Identifier: MIT": ["MIT"], "SPDX-License-Identifier: ISC and more words": ["ISC"], "SPDX-License-Identifier: +": [], "SPDX-License-Identifier: NONE": [],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR Apache-2.0) */": ["GPL-2.0", "Apache-2.0"],
+    }
+    assert licences(spark, texts) == list(texts.values())
+
+
 def test_every_notice_of_a_long_line(spark):
     both = f"{TEMPLATES['MIT']} {TEMPLATES['Apache-2.0']}"
     texts = [both, *("word " * 500 + "copyright " + "x" * n + " " + both + " word" * 500 for n in range(150, 2500, 47)), "copyright words " * 400 + both]

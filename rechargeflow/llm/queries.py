@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargeflow.llm import compression, decontaminate, language, licenses, pieces, quality, secrets, simhash, substrings, vectors
+from rechargeflow.llm import chat, compression, decontaminate, language, licenses, manifest, phrases, pieces, quality, secrets, simhash, substrings, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,35 @@ def piece_table(folder: str | None = None) -> pieces.PieceTable:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents as SentencePiece pieces and check that decoding restores them."""
     return pieces.encode_documents(table(spark, tables_dir, "documents"), piece_table())
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the 2,000 phrases of 2 or 3 words per language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"), max_words=3, min_count=10, min_share=50, top=2000)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and sum up what can be read back from the formatted text."""
+    done = chat.format_branches(chat.thread_turns(conversations), branches=1)
+    texts = F.transform(chat.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = done.select(
+        F.col("tree").alias("conv_id"), texts.alias("turns"), chat.read_trained(F.col("segments")).alias("trained"), F.char_length("formatted").alias("length")
+    )
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), F.col("length").cast("long").alias("formatted_chars"),
+    )
+
+
+def verified_manifest(documents: DataFrame) -> DataFrame:
+    """Build the manifest of ``documents`` by source, and check each ``received_text`` against the proof of the original."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    rows = documents.select(
+        "doc_id", "source", manifest.record_digest(*fields, "text").alias("own"), manifest.record_digest(*fields, "received_text").alias("received")
+    )
+    found = manifest.merkle_manifest(rows, group="source", order="doc_id", leaf="own", keep=["doc_id", "received"])
+    found = found.withColumn("folded_root", manifest.fold_proof(F.col("received"), F.col("proof")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

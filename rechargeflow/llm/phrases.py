@@ -226,7 +226,10 @@ def mine_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, min_s
     for name, side in (("l", "first"), ("r", "rest")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(exact_score("a", "l", "r").alias("score"), "cut", "l", "r")).alias("lowest"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = lowest.select("lang", "phrase", "a", "lowest.*").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language's phrases are ranked in parts first, so that the last task gets a few thousand of them.
+    ranked = lowest.select("lang", "phrase", "a", "lowest.*")
+    for parts in (64, 4, 1):
+        order = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("lang", F.col("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +48,19 @@ def rows(df, *columns):
     """Sorted plain tuples of ``columns`` (all columns when none given)."""
     cols = columns or tuple(df.columns)
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def notification(request_id: str, code: str = "0000", province: str = "100") -> str:
+    """A made-up log line of an order that took a second; ``request_id`` starts with 17 digits of time."""
+    return json.dumps({
+        "serviceName": "reChargeNotifyReq", "requestId": request_id, "receiveNotifyTime": request_id[:17],
+        "bussinessRst": code, "chargefee": "100", "provinceCode": province,
+    })
+
+
+def drop(log: DataFrame, folder, name: str) -> None:
+    """Put ``log`` as one file into a folder that a stream reads."""
+    stage = folder.parent / f"stage-{name}"
+    log.coalesce(1).write.parquet(str(stage))
+    folder.mkdir(exist_ok=True)
+    next(stage.glob("*.parquet")).rename(folder / f"{name}.parquet")

@@ -71,30 +71,37 @@ def is_single_object(value: Column, wrapped: Column | None = None) -> Column:
     )
 
 
-#: How deep objects inside a line may be nested for a number in it to keep its text.
-NESTING = 5
+_NUMBER = r"\s*(-?[0-9][0-9.eE+\-]*)"
 
 
-def _own_fields(value: Column) -> Column:
-    """The line without its string values and the objects inside it."""
-    plain = F.regexp_replace(value, r"\\.", "")
-    plain = F.regexp_replace(plain, r'("[^"]*+"\s*:)|"[^"]*+"', "$1")
-    for _ in range(NESTING):
-        plain = F.regexp_replace(plain, r"(?<=[:,\[]\s{0,9})\{[^{}]*+\}", "0")
-    return plain
+def _own_number(value: Column, key: str) -> Column:
+    """The number that the line's own ``key`` holds, however deep other objects with that key are nested.
+
+    Without strings, the brackets before a key tell how deep it lies. The last one counts if the line repeats it.
+    """
+    plain = F.regexp_replace(value, r"\\.", "_")
+    plain = F.regexp_replace(plain, rf'("{key}"(?=\s*:))|"[^"]*+"', "$1")
+
+    def bracket_count(text: Column, brackets: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, brackets, ""))
+
+    def read_on(before: Column, part: Column) -> Column:
+        number = F.when(before["depth"] == 1, F.regexp_extract(part, "^" + _NUMBER, 1)).otherwise(before["number"])
+        return F.struct((before["depth"] + bracket_count(part, "{[") - bracket_count(part, "}]")).alias("depth"), number.alias("number"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("number"))
+    return F.aggregate(F.split(plain, rf'"{key}"\s*:'), start, read_on, lambda end: end["number"])
 
 
 def _number_as_written(value: Column, key: str, parsed: Column) -> Column:
     """Spark renders a JSON float through a double (``257.90`` becomes ``257.9``).
 
     For values that look like floats, take the number token as written in the
-    line when it denotes the same number; otherwise keep the parsed text. If the
-    key occurs more than once, objects inside the line are removed first.
+    line when it denotes the same number; otherwise keep the parsed text.
     """
     name = '"' + key + r'"\s*:'
-    number = name + r"\s*(-?[0-9][0-9.eE+\-]*)"
     again = value.rlike("(?s)" + name + ".*" + name)
-    token = F.when(again, F.regexp_extract(_own_fields(value), number, 1)).otherwise(F.regexp_extract(value, number, 1))
+    token = F.when(again, _own_number(value, key)).otherwise(F.regexp_extract(value, name + _NUMBER, 1))
     same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
     return F.when(parsed.rlike(r"\A-?[0-9]+(\.|[eE])[0-9.eE+\-]*\z") & same, token).otherwise(parsed)
 

@@ -6,8 +6,9 @@ bucket; the state grows by at most 1,440 minute keys per day. A watermark is
 opt-in (:func:`watermarked_minute_kpis`) and bounds the state at the price of
 dropping records later than the allowed lateness.
 
-Updated buckets are emitted every trigger and stored by batch id; a reader
-takes each bucket's newest row.
+:class:`LiveBuckets` reads current totals from the query's own state, whose size is
+that of the buckets, however long the job has run. A watermark removes closed buckets
+from the state, so :class:`BucketUpdates` stores what each trigger changed instead.
 """
 
 from __future__ import annotations
@@ -37,6 +38,15 @@ def running_bucket_rows(facts: DataFrame) -> DataFrame:
         F.sum("cost_ms").alias("cost_ms"),
         F.grouping_id().alias("gid"),
     )
+    return _by_family(rolled)
+
+
+#: The state of the aggregation above, by position. Sums of amounts carry a flag for "no rows yet".
+RUNNING_STATE = ("struct<day: string, hour: string, minute: string, gid: bigint>",
+                 "struct<total: bigint, succ: bigint, money: decimal(28,2), no_money: boolean, cost_ms: bigint>")
+
+
+def _by_family(rolled: DataFrame) -> DataFrame:
     gid = F.col("gid")
     family = F.when(gid == 3, F.lit("daily")).when(gid == 1, F.lit("hourly")).otherwise(F.lit("minute"))
     return rolled.select(
@@ -58,6 +68,36 @@ def late_minute_rows(facts: DataFrame) -> DataFrame:
     )
 
 
+LATE_STATE = ("struct<day: string, hour: string, minute: string>", "struct<succ: bigint, money: decimal(28,2), no_money: boolean>")
+
+
+class LiveBuckets:
+    """Running totals that exist only as the state of a streaming aggregation.
+
+    Nothing is stored per batch: readers take the state of the last finished one from
+    the checkpoint, while the job runs or after it."""
+
+    def __init__(self, spark: SparkSession, root: str, state: tuple[str, str]):
+        """``state`` gives the types of the aggregation's keys and values in its state."""
+        self.spark = spark
+        self.checkpoint = f"{root.rstrip('/')}/checkpoint"
+        self.state = state
+
+    def start(self, totals: DataFrame, trigger: str | None = "2 seconds") -> StreamingQuery:
+        writer = totals.writeStream.outputMode("update").format("noop").option("checkpointLocation", self.checkpoint)
+        return (writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)).start()
+
+    def current(self) -> DataFrame:
+        """One row per bucket with its keys and values."""
+        key, value = self.state
+        rows = self.spark.read.format("statestore").load(self.checkpoint)
+        return rows.select(F.col("key").cast(key).alias("key"), F.col("value").cast(value).alias("value")).select("key.*", "value.*")
+
+    def running(self) -> DataFrame:
+        """The current rows of :func:`running_bucket_rows`."""
+        return _by_family(self.current())
+
+
 def watermarked_minute_rows(facts: DataFrame, lateness: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Minute totals with an event-time watermark on the request time.
 

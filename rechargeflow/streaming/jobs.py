@@ -10,9 +10,9 @@ from rechargeflow.config import RECHARGE_SERVICE, V1_PREFIX
 from rechargeflow.operators.facts import FACT_COLUMNS, fact_table, facts_of
 from rechargeflow.operators.landing import classified_lines
 from rechargeflow.sources.landing import number_lines
+from rechargeflow.streaming.buckets import LiveBuckets
 from rechargeflow.streaming.delta_store import DeltaLog
 
-COUNTER_COLUMNS = "key string, day string, succ bigint"
 LANDING_FACT_COLUMNS = (
     "file_name string, line_no bigint, request_id string, day string, hour string, minute string, "
     "province_code string, succ bigint, money decimal(18,2), cost_ms bigint"
@@ -28,29 +28,19 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: str | None) -> Stre
 
 class DailySuccessCounter:
     """Per request day, the running count of successful recharge notifications,
-    kept under ``<prefix><day>`` and never expired. Each batch adds one delta;
-    the checkpoint makes a restart continue instead of reading the log again."""
+    kept under ``<prefix><day>`` and never expired. The counts are the state of the
+    stream, so a restart continues from them and a read costs one row per day."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = V1_PREFIX, service: str = RECHARGE_SERVICE):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.prefix = prefix
         self.service = service
-        self.counters = DeltaLog(spark, f"{self.root}/counters", COUNTER_COLUMNS)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        per_day = fact_table(batch, self.service).groupBy("day").agg(F.sum("succ").alias("succ"))
-        self.counters.write(
-            per_day.select(F.concat(F.lit(self.prefix), "day").alias("key"), "day", "succ"), batch_id
-        )
+        self.days = LiveBuckets(spark, root, state=("struct<day: string>", "struct<succ: bigint>"))
 
     def start(self, log_stream: DataFrame, trigger: str | None = "2 seconds") -> StreamingQuery:
-        return _start(log_stream, self.process_batch, f"{self.root}/checkpoint", trigger)
+        return self.days.start(fact_table(log_stream, self.service).groupBy("day").agg(F.sum("succ").alias("succ")), trigger)
 
     def counts(self) -> DataFrame:
-        return self.counters.committed().groupBy("key", "day").agg(F.sum("succ").alias("succ"))
+        return self.days.current().select(F.concat(F.lit(self.prefix), "day").alias("key"), "day", "succ")
 
 
 class LandingIngest:

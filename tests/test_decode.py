@@ -108,8 +108,11 @@ def test_numbers_keep_their_text(spark):
         '{"ext":{"a":[{"chargefee":5.00}],"t":"}\\"{"},"chargefee": 5.0,"provinceCode":"318.10"}',
         '{"chargefee":"7.5","ext":{"chargefee":7.50}}',
         '{"chargefee":1e3,"provinceCode":318}',
+        '{"ext":' + '{"chargefee":1.0,"a":[' * 9 + "{}" + "]}" * 9 + ',"chargefee":257.90,"x":{"chargefee":5.00}}',
+        '{"k}\\"chargefee":1.0,"chargefee":257.90,"t":"\\n{chargefee"}',
     ]
     decoded = records.decode_logs(bus_log(spark, lines)).orderBy("offset").collect()
     assert [(r["province_code"], r["result_code"], r["charge_fee"]) for r in decoded] == [
         ("318.10", "0.00", "257.90"), ("318.10", None, "5.0"), (None, None, "7.5"), ("318", None, "1e3"),
+        (None, None, "257.90"), (None, None, "257.90"),
     ]

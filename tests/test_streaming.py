@@ -7,11 +7,13 @@ from rechargeflow.operators import kpis
 from rechargeflow.operators.facts import fact_table
 from rechargeflow.plans import streams
 from rechargeflow.sources.bus import stream_bus_table
-from rechargeflow.streaming.buckets import BUCKET_COLUMNS, BucketUpdates, running_bucket_rows, watermarked_minute_rows
+from rechargeflow.streaming.buckets import (
+    BUCKET_COLUMNS, RUNNING_STATE, BucketUpdates, LiveBuckets, running_bucket_rows, watermarked_minute_rows,
+)
 from rechargeflow.streaming.delta_store import KpiDeltaStore
 from rechargeflow.streaming.jobs import DailySuccessCounter
 from rechargeflow.streaming.kpi_job import KpiStreamJob
-from tests.helpers import GOLDEN, bus_log, provinces, rows
+from tests.helpers import GOLDEN, bus_log, drop, provinces, rows
 
 
 def _batch_kpis(spark):
@@ -170,3 +172,21 @@ def test_job_compacts_its_deltas(spark, tmp_path):
     # A batch that is run again after it was rolled up still counts once.
     job.process_batch(bus_log(spark, GOLDEN[3:8], start_offset=10), 1)
     assert rows(job.totals()) == _batch_kpis(spark)
+
+
+def test_live_buckets_are_read_from_the_state(spark, tmp_path):
+    src = tmp_path / "src"
+    buckets = LiveBuckets(spark, str(tmp_path / "job"), RUNNING_STATE)
+    drop(bus_log(spark, GOLDEN).limit(0), src, "empty")
+    buckets.start(running_bucket_rows(fact_table(stream_bus_table(spark, str(src)))), trigger=None).awaitTermination()
+    assert buckets.running().count() == 0
+    for n in range(0, len(GOLDEN), 4):
+        drop(bus_log(spark, GOLDEN[n:n + 4], start_offset=n), src, f"part{n}")
+        # A restart continues from the checkpoint.
+        buckets.start(running_bucket_rows(fact_table(stream_bus_table(spark, str(src)))), trigger=None).awaitTermination()
+    found = buckets.running()
+    assert found.columns == list(BUCKET_COLUMNS)
+    expected = running_bucket_rows(fact_table(bus_log(spark, GOLDEN)))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() > 10
+    # Nothing but the checkpoint exists, so no reader can depend on old updates.
+    assert os.listdir(tmp_path / "job") == ["checkpoint"]

@@ -213,6 +213,21 @@ __all__ = [
 ]
 
 
+def minute_anomalies(series: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Minutes whose successes are far from what is usual at that time of day.
+
+    ``usual`` is the median of the same minute on all days of ``series`` and ``spread`` the median
+    distance from it, so a few bad days move neither. A minute is ``low`` or ``high`` if it lies more
+    than ``factor`` spreads away; a spread below 1 counts as 1.
+    """
+    same_minute = Window.partitionBy("hour", "minute")
+    usual = series.withColumn("usual", F.median("succ").over(same_minute))
+    known = usual.withColumn("spread", F.median(F.abs(F.col("succ") - F.col("usual"))).over(same_minute))
+    reach = F.lit(factor) * F.greatest("spread", F.lit(1.0))
+    anomaly = F.when(F.col("succ") < F.col("usual") - reach, "low").when(F.col("succ") > F.col("usual") + reach, "high")
+    return known.select("label", F.col("succ").alias("counts"), "usual", "spread", anomaly.alias("anomaly"))
+
+
 # Reference SQL (DuckDB) for the reports; the parameters are those the batch
 # jobs use by default.
 MINUTE_POINTS_SQL = FACTS_CTE + """
@@ -299,3 +314,12 @@ select label, sum(succ) filter (where shown)::bigint as shown_counts,
        sum(succ)::bigint as counts, trunc(sum(money))::bigint as amount
 from timed group by label
 """
+
+MINUTE_ANOMALIES_SQL = f"""
+with series as ({DAY_MINUTE_SERIES_SQL}),
+usual as (select *, median(succ) over (partition by hour, minute) as usual from series),
+known as (select *, median(abs(succ - usual)) over (partition by hour, minute) as spread from usual)
+select label, succ as counts, usual::double as usual, spread::double as spread,
+       case when succ < usual - 4 * greatest(spread, 1) then 'low' when succ > usual + 4 * greatest(spread, 1) then 'high' end as anomaly
+from known
+"""

@@ -22,9 +22,10 @@ from rechargeflow.config import (
     run_dir,
 )
 from rechargeflow.operators import facts as fact_ops
+from rechargeflow.operators import commit_delay as delay
 from rechargeflow.operators import episodes
 from rechargeflow.operators import ledger_audit as audit
-from rechargeflow.operators import kpis, kv_store, landing, offsets, profiles, records, rejects, reports, retention
+from rechargeflow.operators import kpis, kv_store, landing, offsets, profiles, records, rejects, reports, retention, settlement
 from rechargeflow.plans.inputs import Inputs
 from rechargeflow.streaming.delta_store import DeltaLog
 
@@ -245,6 +246,15 @@ def store_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kv_store.store_consistency_check(Inputs(spark, tables_dir).kv_snapshot())
 
 
+def latest_time(log: DataFrame, snapshot: DataFrame) -> dt.datetime:
+    """The latest bus timestamp, or the store's latest write if the log is empty."""
+    for rows, time in ((log, "timestamp"), (snapshot, "last_write")):
+        latest_us = rows.agg(F.unix_micros(F.max(time))).first()[0]
+        if latest_us is not None:
+            return from_epoch_micros(latest_us)
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def kv_store_sync(spark: SparkSession, tables_dir: str, as_of=None, ttl=KPI_TTL, out_dir: str | None = None) -> DataFrame:
     """Merge the log's KPIs into the store snapshot and write the result back.
 
@@ -252,8 +262,7 @@ def kv_store_sync(spark: SparkSession, tables_dir: str, as_of=None, ttl=KPI_TTL,
     i = Inputs(spark, tables_dir)
     log = i.log()
     if as_of is None:
-        latest_us = log.agg(F.unix_micros(F.max("timestamp"))).first()[0]
-        as_of = from_epoch_micros(latest_us)
+        as_of = latest_time(log, i.kv_snapshot())
     merged = kv_store.kv_store_sync(i.kv_snapshot(), fact_ops.fact_table(log), i.provinces(), as_of, ttl)
     # Written back as the store's next version, each key's expiry set from its last write.
     expires = F.when(
@@ -304,3 +313,17 @@ def outage_episodes(spark: SparkSession, tables_dir: str, min_minutes: int = 3)
 def ledger_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = Inputs(spark, tables_dir)
     return audit.ledger_audit(i.stream_commits(), i.ledger(), i.log())
+
+
+def commit_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return delay.commit_delay(i.log(), i.stream_commits())
+
+
+def minute_anomalies(spark: SparkSession, tables_dir: str, factor: float = 4.0) -> DataFrame:
+    return reports.minute_anomalies(day_minute_series(spark, tables_dir), factor)
+
+
+def settlement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = Inputs(spark, tables_dir)
+    return settlement.settlement_report(i.facts(), i.provinces())

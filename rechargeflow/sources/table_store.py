@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.config import KPI_TTL, V1_PREFIX, epoch_micros
@@ -39,8 +39,18 @@ class TableStore:
     def replace_keys(self, rows: DataFrame, version: int) -> None:
         self.log.write(rows, version)
 
-    def read(self, as_of) -> DataFrame:
+    def versions(self) -> DataFrame:
+        """All that was ever written: key, field, value, expires_at, version and the version that ``replaced`` it."""
+        rows = self.log.committed().withColumnRenamed("batch_id", "version")
+        order = Window.partitionBy("key").orderBy("version")
+        written = rows.select("key", "version").distinct().withColumn("replaced", F.lead("version").over(order))
+        return rows.join(written, ["key", "version"]).select("key", "field", "value", "expires_at", "version", "replaced")
+
+    def read(self, as_of, before: int | None = None) -> DataFrame:
+        """As it is now, or as it was ``before`` a version was written."""
         rows = self.log.committed()
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
         newest = rows.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
         alive = F.col("expires_at").isNull() | (F.unix_micros("expires_at") >= F.lit(epoch_micros(as_of)))
         return rows.join(newest, ["key", "batch_id"], "left_semi").where(alive).select("key", "field", "value", "expires_at")

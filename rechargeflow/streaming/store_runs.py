@@ -50,6 +50,7 @@ class DailyStoreRuns:
     def history(self, days: list[str]) -> DataFrame:
         """What the store held after the run of each of ``days``: run_day, key, field, value, expires_at."""
         runs = F.array(*[F.struct(F.lit(day).alias("run_day"), F.lit(epoch_micros(end_of_day(day))).alias("us")) for day in sorted(days)])
+        runs = runs.cast("array<struct<run_day: string, us: bigint>>")
         versions = self.store.versions()
         seen = F.filter(runs, lambda r: (r["run_day"].cast("bigint") >= F.col("version"))
                         & (F.col("replaced").isNull() | (r["run_day"].cast("bigint") < F.col("replaced")))

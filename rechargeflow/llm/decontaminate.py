@@ -48,17 +48,20 @@ class Sketches:
     """MinHash sketches of a block of items, and their whole shingles for the confirmation."""
 
     def __init__(self, items: list[tuple[object, str | None]], size: int, min_containment: float):
-        self.size, self.least = size, min_containment
+        self.least = min_containment
         self.items, holders = [], defaultdict(list)
         for item_id, text in items:
             words = words_of(text)
-            hashes = np.unique(shingle_hashes(words, size))
+            own_size = min(size, len(words))
+            hashes = np.unique(shingle_hashes(words, own_size))
             if not len(hashes):
                 continue
             size_of_sketch = min(len(hashes), int(len(hashes) * (1 - min_containment) + 1e-9) + 1)
             for h in hashes[:size_of_sketch].tolist():
                 holders[h].append(len(self.items))
-            self.items.append((item_id, {b" ".join(words[k : k + size]) for k in range(max(1, len(words) - size + 1))}))
+            self.items.append((item_id, own_size, shingles_of(words, own_size)))
+        # A document is searched once for each length of shingles; few items are shorter than one shingle.
+        self.sizes = sorted({own_size for _, own_size, _ in self.items})
         self.holders = dict(holders)
         self.values = np.array(sorted(holders), np.uint64)
         # One bit for each value of the lowest bits rules out most of a document's shingles at once.
@@ -67,25 +70,31 @@ class Sketches:
 
     def search(self, words: list[bytes]) -> Iterator[tuple[object, float]]:
         """Items of which ``words`` hold enough shingles, and the share they hold."""
-        hashes = shingle_hashes(words, self.size)
-        maybe = hashes[self.bits[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)]]
-        met = {k for h in np.intersect1d(maybe, self.values).tolist() for k in self.holders[h]}
-        if met:
-            held = {b" ".join(words[k : k + self.size]) for k in range(max(1, len(words) - self.size + 1))}
-            for k in sorted(met):
-                item_id, shingles = self.items[k]
-                share = len(shingles & held) / len(shingles)
-                if share >= self.least:
-                    yield item_id, share
+        met, held = set(), {}
+        for size in self.sizes:
+            hashes = shingle_hashes(words, size)
+            maybe = hashes[self.bits[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)]]
+            met |= {k for h in np.intersect1d(maybe, self.values).tolist() for k in self.holders[h]}
+        for k in sorted(met):
+            item_id, size, shingles = self.items[k]
+            if size not in held:
+                held[size] = shingles_of(words, size)
+            share = len(shingles & held[size]) / len(shingles)
+            if share >= self.least:
+                yield item_id, share
+
+
+def shingles_of(words: list[bytes], size: int) -> set[bytes]:
+    return {b" ".join(words[k : k + size]) for k in range(max(1, len(words) - size + 1))}
 
 
 def find_contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, min_containment: float = 0.8, items_per_block: int = 10_000) -> DataFrame:
     """Find the items of which a document holds at least ``min_containment`` of the shingles.
 
     ``items``: item_id, text. Returns doc_id, item_id and containment, one row for
-    each pair found. Words end at ASCII white space and A-Z count as lower case. A
-    text with fewer than ``shingle_words`` words is one shingle, so a very short item
-    matches only documents that consist of the same words. Null and wordless texts
+    each pair found. Words end at ASCII white space and A-Z count as lower case. An
+    item with fewer than ``shingle_words`` words is one shingle, and documents that hold
+    its words in a row match. Null and wordless texts
     match nothing. Repeated rows of either table give repeated rows.
 
     Items are searched for in blocks of ``items_per_block``, so that what each task

@@ -68,8 +68,9 @@ VERSION = re.compile(r"v?(\d+)(\.0)?")
 #: A tag and its expression, such as "(MIT OR Apache-2.0)".
 TAG = re.compile(r"(?i:SPDX-License-Identifier):[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.ASCII)
 TAG_PART = re.compile(r"(WITH[ \t]+\(*)?([A-Za-z0-9](?:[\w.+-]*[\w+])?)", re.ASCII)
-#: Letters on either side of a cue that hold any template around it, with comment marks and indents.
-REACH = 600
+#: Letters on either side of a cue hold any template around it, with comment marks and indents: at least these, and
+#: three times the longest template.
+LEAST_REACH = 600
 
 
 class Notice(NamedTuple):
@@ -159,16 +160,16 @@ class Templates:
                     yield Notice(part.start(2), part.end(2), name, self.saved(part[2], self.primed(name)), 0, 1)
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
+def blocks(text: str, reach: int = LEAST_REACH) -> Iterator[tuple[int, str]]:
     """Blocks with their positions. They overlap, so that each cue has its whole surroundings in one."""
     start = end = -1
     for cue in CUE.finditer(text):
-        if start >= 0 and cue.end() + REACH > start + 4 * REACH:
+        if start >= 0 and cue.end() + reach > start + 4 * reach:
             yield start, text[start:end]
             start = -1
         if start < 0:
-            start = max(0, cue.start() - REACH)
-        end = cue.end() + REACH
+            start = max(0, cue.start() - reach)
+        end = cue.end() + reach
     if start >= 0:
         yield start, text[start:end]
 
@@ -195,12 +196,13 @@ def find_licenses(docs: DataFrame, wordings: list[tuple[str, str]] = WORDINGS, m
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(wordings, most_changes)
+        reach = max([LEAST_REACH, *(3 * len(text) for _, text in wordings)])
         for b in batches:
             found = []
             for k, value in enumerate(b.column(1)):
                 text = value.as_py() or ""
                 notices = set(known.tags(text))
-                for start, block in blocks(text):
+                for start, block in blocks(text, reach):
                     notices.update(n._replace(start=start + n.start, end=start + n.end) for n in known.notices(block))
                 found += [(k, n.license, n.start, text[n.start : n.end], n.saved, n.changes) for n in closest(notices)]
             rows, *columns = zip(*found) if found else [()] * 6

@@ -28,8 +28,8 @@ class Span(NamedTuple):
 
 #: Kinds found by pattern, in the order in which they are listed.
 BASE_KINDS = ("assign", "access", "hex")
-#: Kinds confirmed by structure.
-CONFIRMED_KINDS = ("der_key", "ssh_key", "signed_token")
+#: Kinds confirmed by structure. Public keys are reported, but they are no secrets and aren't masked.
+CONFIRMED_KINDS = ("der_key", "ssh_key", "signed_token", "public_key")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -39,9 +39,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 # An equals sign inside a run parts a name from its value.
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-#: Key files break base64 into lines between these marks. In JSON and in settings the breaks are escaped.
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*KEY-----")
+#: Key files break base64 into lines between these marks, after header lines if they are encrypted. In JSON and in
+#: settings the breaks are escaped.
+_BREAK = r"(?:\s|\\+[nrt])"
+ARMOURED = re.compile(
+    rf"-----BEGIN [A-Z ]*KEY-----(?P<headers>(?:{_BREAK}*[A-Z][A-Za-z-]*: [\w,. -]*{_BREAK})*)(?P<body>[A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*KEY-----"
+)
 BREAKS = re.compile(r"\\+[nrt]|\s+")
+#: The header that names an encrypted key's cipher and its starting value.
+CIPHER = re.compile(r"DEK-Info: [\w-]+,(?:[0-9A-Fa-f]{2}){8,}")
 # Starting only at the front of a run keeps the search linear in the length of the text.
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -83,45 +89,54 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     return items
 
 
-def is_der_key(data: bytes) -> bool:
-    """Whether the bytes are one DER sequence laid out as a private or public key."""
+def der_key_kind(data: bytes) -> str | None:
+    """Whether the bytes are one DER sequence laid out as a private or a public key."""
     whole = der_items(data) if data[:1] == bytes([SEQUENCE]) else None
     parts = der_items(whole[0][1]) if whole and len(whole) == 1 else None
     if not parts:
-        return False
+        return None
     tags = [tag for tag, _ in parts]
     algorithm = lambda part: part[0] == SEQUENCE and (der_items(part[1]) or [(0, b"")])[0][0] == OBJECT_ID
-    return (
+    if tags == [SEQUENCE, BIT_STRING] and algorithm(parts[0]):
+        return "public_key"
+    private = (
         len(tags) >= 6 and set(tags) == {INTEGER}  # RSA or DSA numbers
         or tags[:2] == [INTEGER, OCTET_STRING] and parts[0][1] == b"\x01"  # elliptic curve
         or tags[:3] == [INTEGER, SEQUENCE, OCTET_STRING] and algorithm(parts[1])  # any private key
-        or tags == [SEQUENCE, BIT_STRING] and algorithm(parts[0])  # any public key
+        or tags == [SEQUENCE, OCTET_STRING] and algorithm(parts[0])  # an encrypted one
     )
+    return "der_key" if private else None
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an SSH key: its type and numbers, each after its length, or a private key file."""
+def ssh_key_kind(data: bytes) -> str | None:
+    """Whether the bytes are a private SSH key file, or a public key: its type and numbers, each after its length."""
     if data.startswith(b"openssh-key-v1\0"):
-        return True
+        return "ssh_key"
     fields, at = [], 0
     while at + 4 <= len(data):
         size = int.from_bytes(data[at : at + 4], "big")
         fields.append(data[at + 4 : at + 4 + size])
         at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0] in SSH_TYPES
+    return "public_key" if at == len(data) and len(fields) >= 2 and fields[0] in SSH_TYPES else None
 
 
 def key_kind(data: bytes) -> str | None:
     """The kind of key that the bytes are, or that a key file in them holds."""
-    if is_der_key(data):
-        return "der_key"
-    if is_ssh_key(data):
-        return "ssh_key"
+    if kind := der_key_kind(data) or ssh_key_kind(data):
+        return kind
     if b"-----BEGIN " in data:
-        for m in ARMOURED.finditer(data.decode("latin-1")):
-            for inner in decoded(m[1]):
-                if is_der_key(inner) or is_ssh_key(inner):
-                    return "der_key" if is_der_key(inner) else "ssh_key"
+        kinds = [file_kind(m) for m in ARMOURED.finditer(data.decode("latin-1"))]
+        return min(filter(None, kinds), key=CONFIRMED_KINDS.index, default=None)
+    return None
+
+
+def file_kind(armoured: re.Match) -> str | None:
+    """The kind of key that a key file holds. Of one that is encrypted as a whole only the length of its blocks can be checked."""
+    for data in decoded(armoured["body"]):
+        if CIPHER.search(armoured["headers"]) and len(data) % 8 == 0:
+            return "der_key"
+        if kind := der_key_kind(data) or ssh_key_kind(data):
+            return kind
     return None
 
 
@@ -148,17 +163,17 @@ def base_spans(text: str) -> list[Span]:
 
 
 def confirmed_spans(text: str) -> list[Span]:
-    found = {}
-    for m in (*ARMOURED.finditer(text), *ENCODED.finditer(text)):
-        body = m[1] if m.re is ARMOURED else m[0]
-        if any(m.start() < end and start < m.end() for start, end in found):
+    found = lambda m, kind: Span(m.start(), len(BASE_KINDS) + CONFIRMED_KINDS.index(kind), m.end(), kind)
+    files = [found(m, kind) for m in ARMOURED.finditer(text) if (kind := file_kind(m))]
+    spans, at = list(files), 0
+    for m in ENCODED.finditer(text):
+        while at < len(files) and files[at].end <= m.start():
+            at += 1
+        if at < len(files) and files[at].start < m.end():
             continue  # a line of a key file that is already reported whole
-        for data in decoded(body):
-            if kind := key_kind(data):
-                found[m.start(), m.end()] = Span(m.start(), 3 + CONFIRMED_KINDS.index(kind), m.end(), kind)
-                break
-    tokens = [Span(m.start(), 5, m.end(), "signed_token") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    return [*found.values(), *tokens]
+        if kind := next(filter(None, map(key_kind, decoded(m[0]))), None):
+            spans.append(found(m, kind))
+    return spans + [found(m, "signed_token") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
 
 
 def joined(spans: list[Span]) -> str:
@@ -193,7 +208,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(text: str, mask: str = "[secret]") -> str:
     """The text with each span that holds a secret replaced by ``mask``; overlapping spans are one."""
     parts, at = [], 0
-    for span in sorted(base_spans(text) + confirmed_spans(text)):
+    for span in sorted(base_spans(text) + [s for s in confirmed_spans(text) if s.kind != "public_key"]):
         if span.start >= at:
             parts += [text[at : span.start], mask]
         at = max(at, span.end)

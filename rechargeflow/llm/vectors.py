@@ -67,9 +67,11 @@ class Quantiser:
 
     def probes(self, x: np.ndarray, own: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and lists that can hold something within ``radius`` of the row."""
-        gap = ((x[:, None, :] - self.coarse[None]) ** 2).sum(axis=2) if len(x) * self.coarse.size < 1e6 else (self.coarse**2).sum(axis=1) - 2 * x @ self.coarse.T
+        norms = (self.coarse**2).sum(axis=1)
+        gap = norms - 2 * x @ self.coarse.T
         gap = gap - gap[np.arange(len(x)), own][:, None]
-        between = np.linalg.norm(self.coarse[own][:, None] - self.coarse[None], axis=2)
+        # Between centroids that nearly coincide rounding counts, so a little is added.
+        between = np.sqrt(np.maximum(norms[own][:, None] + norms - 2 * self.coarse[own] @ self.coarse.T, 0)) + 1e-7
         return np.nonzero(gap <= 2 * (radius + 1e-6) * between + 1e-9)
 
     def table_distances(self, x: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:

@@ -101,3 +101,10 @@ def test_every_notice_of_a_long_line(spark):
     both = f"{TEMPLATES['MIT']} {TEMPLATES['Apache-2.0']}"
     texts = [both, *("word " * 500 + "copyright " + "x" * n + " " + both + " word" * 500 for n in range(150, 2500, 47)), "copyright words " * 400 + both]
     assert licences(spark, texts) == [["MIT", "Apache-2.0"]] * len(texts)
+
+
+def test_long_wordings_are_found_whole(spark):
+    wording = "This licence " + " ".join(f"clause{n} applies," for n in range(200)) + " and ends here."
+    docs = spark.createDataFrame([(1, f"Before. {wording} After.")], "doc_id long, text string")
+    found = find_licenses(docs, wordings=[("Long-1.0", wording)]).collect()
+    assert [(r.license, r.changed_words) for r in found] == [("Long-1.0", 0)] and found[0].block.endswith("ends here")

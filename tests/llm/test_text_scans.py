@@ -1,7 +1,10 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
 import base64
+import hashlib
 import json
+import random
+import re
 
 import numpy as np
 
@@ -41,7 +44,7 @@ def test_structure_confirms_encoded_keys():
     armoured = "-----BEGIN RSA PRIVATE KEY-----\n" + base64.encodebytes(RSA_KEY).decode() + "-----END RSA PRIVATE KEY-----"
     assert kinds(f"see {armoured}.") == [("der_key", armoured)]
     ssh = base64.b64encode(b"".join(len(f).to_bytes(4, "big") + f for f in (b"ssh-ed25519", b"k" * 32))).decode()
-    assert kinds(f"ssh-ed25519 {ssh}") == [("ssh_key", ssh)]
+    assert kinds(f"ssh-ed25519 {ssh}") == [("public_key", ssh)]
     assert kinds(f"a {TOKEN} b") == [("signed_token", TOKEN)]
     assert kinds("A" * 100) == kinds(base64.b64encode(b"plain words, no key at all. " * 4).decode()) == []
 
@@ -60,6 +63,40 @@ def test_keys_in_settings_and_key_files():
     assert kinds(base64.b64encode(certificate.encode()).decode()) == []
 
 
+def test_encrypted_keys_are_masked_and_public_ones_are_not():
+    lines = lambda data: base64.encodebytes(data).decode()
+    algorithm = der(0x30, der(6, b"\x2a\x86\x48"))
+    by_cipher = f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n{lines(b'q9' * 200)}-----END RSA PRIVATE KEY-----"
+    by_standard = f"-----BEGIN ENCRYPTED PRIVATE KEY-----\n{lines(der(0x30, algorithm + der(4, b'x' * 200)))}-----END ENCRYPTED PRIVATE KEY-----"
+    for key in (by_cipher, by_standard, by_cipher.replace("\n", "\\n")):
+        assert kinds(f"key: {key};") == [("der_key", key)] and redact(f"key: {key};") == "key: [secret];"
+    assert kinds(by_cipher.replace("DEK-Info", "Comment")) == []
+    public = f"-----BEGIN PUBLIC KEY-----\n{lines(der(0x30, algorithm + der(3, b'x' * 200)))}-----END PUBLIC KEY-----"
+    assert kinds(public) == [("public_key", public)] and redact(public) == public
+
+
+def test_many_keys_take_linear_time():
+    body = base64.b64encode(RSA_KEY).decode()
+    assert redact(f"{body}\n" * 20_000) == "[secret]\n" * 20_000
+
+
+def test_pattern_spans_equal_a_plain_search(spark):
+    rules = [
+        ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24),
+    ]
+    rng = random.Random(1)
+    bits = ["password", "Api_Key", "token", "secret", "=", ": ", " ", "'", '"', "AKIA", "ABCDEFGH1234", "abcdef0123", "é", "\n", "x-y", "ſ", "K"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(2_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_secrets(table).collect():
+        found = [
+            (m.start(), order, f"{kind}:{m.start()}:{m.end()}")
+            for order, (kind, pattern, group, least) in enumerate(rules) for m in re.finditer(pattern, texts[row.doc_id]) if len(m[group]) >= least
+        ]
+        assert row.base_sha256 == hashlib.sha256(",".join(x[2] for x in sorted(found)).encode()).hexdigest()
+
+
 def test_secret_rows_and_redaction(spark):
     rows = [(1, f"a secret={'q' * 9} {TOKEN}"), (2, None), (3, ""), (None, "x" * 200_000), (3, "ab" * 12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -84,8 +121,12 @@ def test_contained_items_match_brute_force(spark):
             for k in rng.choice(len(copy), min(damage, len(copy)), replace=False):
                 copy[k] = word()
             docs.append([word() for _ in range(rng.integers(2000))] + copy + [word() for _ in range(50)])
-    shingles = lambda w: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))}
-    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if len(shingles(doc) & shingles(item)) / len(shingles(item)) >= 0.8}
+    # An item of three words is looked for as it is, also inside longer documents.
+    docs.append([*items[1], "between", *items[0], *items[1]])
+    shingles = lambda w, size: {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))}
+    share = lambda doc, item, size: len(shingles(doc, size) & shingles(item, size)) / len(shingles(item, size))
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if share(doc, item, min(5, len(item))) >= 0.8}
+    assert {(3, 0), (len(docs) - 1, 0), (len(docs) - 1, 1)} <= expected
     left = spark.createDataFrame([(d, "  ".join(w).upper()) for d, w in enumerate(docs)] + [(900, None)], "doc_id long, text string")
     right = spark.createDataFrame([(i, "\n".join(w)) for i, w in enumerate(items)] + [(901, None), (902, " ")], "item_id int, text string")
     for block in (2, 1000):

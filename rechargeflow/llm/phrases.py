@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rechargeflow.llm.storage import stored
 
 #: Bytes of text that are indexed together.
-SHARD = 16 << 20
+SHARD = 6 << 20
 #: Size of the filter for frequent parts: 2**27 bits, 16 MB, whatever the input. Once it fills up, it only saves less work.
 FILTER_BITS = 27
 #: Bits of a row of the filter.

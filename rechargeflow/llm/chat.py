@@ -123,24 +123,42 @@ def _links_up(messages: DataFrame) -> tuple[list[DataFrame], bool]:
 def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
     """The messages on each tree's best paths; ``back`` is their distance from the path's end."""
     links, circles = _links_up(messages)
-    step = lambda table: table.select(F.col("message_id").alias("at"), "to", "passed")
     ends = messages.select("tree", F.col("message_id").alias("branch")).distinct()
     if links:
         ends = ends.join(links[0].select(F.col("to").alias("branch")).distinct(), "branch", "left_anti")
+    if circles:
+        ends = _climb(ends, links).join(links[0].select(F.col("message_id").alias("at")), "at", "left_anti").select("tree", "branch")
+    ends = stored(ends)
+    # Only trees with more branches than wanted need a choice before paths are written out.
+    crowds = ends.groupBy("tree").count().where(F.col("count") > branches).select(F.col("tree").alias("crowd"))
+    if not crowds.isEmpty():
+        crowded = F.col("tree").eqNullSafe(F.col("crowd"))
+        best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "branch")
+        chosen = _climb(ends.join(crowds, crowded, "left_semi"), links).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
+        ends = stored(ends.join(crowds, crowded, "left_anti").unionByName(chosen.select("tree", "branch")))
+
+    # The n-th round finds the messages 2**n to 2**(n+1) - 1 replies up; ``score`` is that of the replies passed so far.
+    parts = [ends.select("tree", "branch", F.col("branch").alias("at"), F.lit(0).cast("long").alias("back"), F.lit(0.0).alias("score"))]
+    for n, table in enumerate(links):
+        found = reduce(DataFrame.unionByName, parts).join(_from(table), "at")
+        parts.append(stored(found.select("tree", "branch", F.col("to").alias("at"), (F.col("back") + 2**n).alias("back"), (F.col("score") + F.col("passed")).alias("score"))))
+    path = Window.partitionBy("tree", "branch")
+    paths = reduce(DataFrame.unionByName, parts).withColumns({"score": F.max_by("score", "back").over(path), "length": F.max("back").over(path)})
+    rank = F.dense_rank().over(Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "branch"))
+    return paths.select("tree", "branch", rank.alias("rank"), "score", F.col("at").alias("message_id"), "back")
+
+
+def _from(links: DataFrame) -> DataFrame:
+    return links.select(F.col("message_id").alias("at"), "to", "passed")
+
+
+def _climb(ends: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """Go up from the ends of paths as far as possible, with the largest steps first: adds at, score and length."""
     ends = ends.select("tree", "branch", F.col("branch").alias("at"), F.lit(0.0).alias("score"), F.lit(1).cast("long").alias("length"))
     for n, table in reversed(list(enumerate(links))):
-        jump = F.when(F.col("passed").isNotNull(), F.lit(2**n)).otherwise(0)
-        ends = ends.join(step(table), "at", "left").select(
+        step = F.when(F.col("passed").isNotNull(), F.lit(2**n)).otherwise(0)
+        ends = ends.join(_from(table), "at", "left").select(
             "tree", "branch", F.coalesce("to", "at").alias("at"), (F.col("score") + F.coalesce("passed", F.lit(0.0))).alias("score"),
-            (F.col("length") + jump).alias("length"),
+            (F.col("length") + step).alias("length"),
         )
-    if circles:
-        ends = ends.join(step(links[0]), "at", "left_anti")
-    best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "branch")
-    paths = ends.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
-    paths = paths.select("tree", "branch", "rank", "score", F.col("branch").alias("at"), F.lit(0).cast("long").alias("back"))
-    for n, table in enumerate(links):
-        place = lambda at, back: F.struct(F.col(at).alias("at"), back.alias("back"))
-        both = F.array(place("at", F.col("back")), place("to", F.col("back") + 2**n))
-        paths = paths.join(step(table), "at", "left").select("tree", "branch", "rank", "score", F.inline(both)).where("at is not null")
-    return paths.withColumnRenamed("at", "message_id")
+    return ends

@@ -1,10 +1,10 @@
 """Licence notices in texts, recognised by wording and conditional compression.
 
 A text that shares its wording with a licence compresses much better when the
-compressor knows the licence. The surroundings of each cue are aligned with every
-template word by word. Where the wording agrees, the bytes that the template saves as
-a raw dictionary confirm it, and of templates that claim the same place the closest stays.
-Licence tags name their licences exactly and are read as they stand.
+compressor knows the licence. The surroundings of each cue are compressed with every
+template as a raw dictionary, and templates are ranked by the bytes they save. The first
+whose wording is there, with few enough words changed, names the licence; what lies before
+and after it is ranked anew. Licence tags name their licences exactly and are read as they stand.
 """
 
 from __future__ import annotations
@@ -41,6 +41,14 @@ GNU = {
     "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
 }
 CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Short names of licences, as used in phrases such as "MIT licensed".
+SHORT_NAMES = [
+    ("MIT", "MIT"), ("ISC", "ISC"),
+    ("Apache-2.0", "Apache 2.0"), ("Apache-2.0", "Apache-2.0"), ("Apache-2.0", "Apache License 2.0"), ("MPL-2.0", "MPL 2.0"), ("MPL-2.0", "MPL-2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-2-Clause", "BSD-2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("BSD-3-Clause", "BSD-3-Clause"),
+    *((f"{kind}-{version}.0", form.format(kind, version)) for kind, version in [("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3)] for form in ("{}v{}", "{} v{}", "{}-{}.0")),
+]
+PHRASES = ["License: {}", "{} licensed", "licensed under {}", "licensed under the {}", "released under {}", "released under the {}"]
 #: More wordings: standard file headers, and from the licences' own texts the title or the passage that tells them apart.
 WORDINGS = [
     *TEMPLATES.items(),
@@ -48,6 +56,7 @@ WORDINGS = [
     ("MIT", "under the MIT License"),
     ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors \"as is\""),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
@@ -60,9 +69,11 @@ WORDINGS = [
     ),
     *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in CREATIVE_COMMONS),
     *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in CREATIVE_COMMONS.items()),
+    *((name, phrase.format(short)) for name, short in SHORT_NAMES for phrase in PHRASES),
 ]
 #: Every template has one of these words.
-CUE = re.compile(r"licen[cs]e|public domain|copyright|written permission", re.IGNORECASE)
+CUES = ["license", "licence", "public domain", "copyright", "written permission", "released under", "creative commons"]
+CUE = re.compile("|".join(CUES), re.IGNORECASE)
 WORDS = re.compile(r"[\w.+-]*\w")
 VERSION = re.compile(r"v?(\d+)(\.0)?")
 #: A tag and its expression, such as "(MIT OR Apache-2.0)".
@@ -82,12 +93,26 @@ class Notice(NamedTuple):
     words: int
 
 
+class Template(NamedTuple):
+    license: str
+    words: np.ndarray
+    every: set[int]
+    #: Versions and dates tell licences apart, so they can't differ.
+    fixed: set[int]
+    most_changes: int
+    primed: zstandard.ZstdCompressor
+
+
 def as_word(text: str) -> str:
     """In lower case; v2.0, 2.0 and 2 are the same version."""
     version = VERSION.fullmatch(text := text.lower())
     return version[1] if version else text
 
 
+def as_bytes(text: str) -> bytes:
+    return text.lower().encode("utf-8", "surrogatepass")
+
+
 def words_of(text: str) -> list[str]:
     return [as_word(w) for w in WORDS.findall(text)]
 
@@ -110,46 +135,58 @@ class Templates:
     def __init__(self, wordings: list[tuple[str, str]], most_changes: float):
         self.alone = zstandard.ZstdCompressor(level=3)
         self.ids: dict[str, int] = {}
-        self.all = []
+        self.all: list[Template] = []
         for name, text in wordings:
             words = words_of(text)
             ids = np.array([self.ids.setdefault(w, len(self.ids)) for w in words])
-            # Versions and dates tell licences apart, so they can't differ.
             fixed = {self.ids[w] for w in words if w[0].isdigit()}
-            self.all.append((name, ids, set(ids.tolist()), fixed, int(most_changes * len(ids)), self.primed(text)))
+            self.all.append(Template(name, ids, set(ids.tolist()), fixed, int(most_changes * len(ids)), self.primed(text)))
 
     @staticmethod
     def primed(text: str) -> zstandard.ZstdCompressor:
         return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
     def saved(self, text: str, primed: zstandard.ZstdCompressor) -> int:
-        data = text.lower().encode("utf-8", "surrogatepass")
+        data = as_bytes(text)
         return len(self.alone.compress(data)) - len(primed.compress(data))
 
     def notices(self, block: str) -> Iterator[Notice]:
         """All places in the block where a template's wording stands."""
         places = list(WORDS.finditer(block))
         words = np.array([self.ids.get(as_word(m[0]), -1) for m in places], np.int64)
-        there = set(words.tolist())
-        for name, template, every, fixed, most, primed in self.all:
-            if len(every - there) > most or not fixed <= there:
+
+        def winner(low: int, high: int) -> tuple[Template, int, int, int] | None:
+            """The confirmed template that saves most, its place and its changed words."""
+            there = set(words[low:high].tolist())
+            # Without these words the wording can't be confirmed, so there is no need to compress.
+            possible = [t for t in self.all if len(t.every - there) <= t.most_changes and t.fixed <= there]
+            if possible:
+                data = as_bytes(block[places[low].start() : places[high - 1].end()])
+                for template in sorted(possible, key=lambda t: len(t.primed.compress(data))):
+                    if place := self.confirm(template, words[low:high]):
+                        return template, low + place[0], low + place[1], place[2]
+            return None
+
+        parts = [(0, len(words))]
+        while parts:
+            low, high = parts.pop()
+            if not (found := winner(low, high)):
                 continue
-            parts = [(0, len(words))]
-            while parts:
-                low, high = parts.pop()
-                if high - low < len(template) - most:
-                    continue
-                row = changes_by_end(template, words[low:high])
-                end = low + int(row.argmin())
-                changes = int(row.min())
-                if changes > most:
-                    continue
-                start = end - int(changes_by_end(template[::-1], words[low:end][::-1]).argmin())
-                parts += [(low, start), (end, high)]
-                if fixed <= set(words[start:end].tolist()):
-                    first, last = places[start].start(), places[end - 1].end()
-                    if (saved := self.saved(block[first:last], primed)) > 0:
-                        yield Notice(first, last, name, saved, changes, len(template))
+            # Ranked again on its own, since a template also saves bytes of other notices nearby.
+            template, start, end, changes = winner(found[1], found[2]) or found
+            first, last = places[start].start(), places[end - 1].end()
+            yield Notice(first, last, template.license, self.saved(block[first:last], template.primed), changes, len(template.words))
+            parts += [(low, start), (end, high)]
+
+    @staticmethod
+    def confirm(template: Template, words: np.ndarray) -> tuple[int, int, int] | None:
+        """Where the template stands with the fewest changed words, and how many, if those are few enough."""
+        row = changes_by_end(template.words, words)
+        end, changes = int(row.argmin()), int(row.min())
+        if changes > template.most_changes:
+            return None
+        start = end - int(changes_by_end(template.words[::-1], words[:end][::-1]).argmin())
+        return (start, end, changes) if template.fixed <= set(words[start:end].tolist()) else None
 
     def tags(self, text: str) -> Iterator[Notice]:
         """The licences that tags name, without "only" or "or later"."""
@@ -162,6 +199,9 @@ class Templates:
 
 def blocks(text: str, reach: int = LEAST_REACH) -> Iterator[tuple[int, str]]:
     """Blocks with their positions. They overlap, so that each cue has its whole surroundings in one."""
+    lower = text.lower()
+    if not any(cue in lower for cue in CUES):
+        return
     start = end = -1
     for cue in CUE.finditer(text):
         if start >= 0 and cue.end() + reach > start + 4 * reach:
@@ -174,10 +214,10 @@ def blocks(text: str, reach: int = LEAST_REACH) -> Iterator[tuple[int, str]]:
         yield start, text[start:end]
 
 
-def closest(found: set[Notice]) -> list[Notice]:
-    """Of notices that overlap, the one with the smallest share of changed words, then the longest."""
+def ranked(found: set[Notice]) -> list[Notice]:
+    """Of notices that overlap, the one whose template saves most bytes, then the one with the fewest changed words."""
     kept: list[Notice] = []
-    for n in sorted(found, key=lambda n: (n.changes / n.words, -n.words, -n.saved, n)):
+    for n in sorted(found, key=lambda n: (-n.saved, n.changes, n)):
         at = bisect_left(kept, n)
         if (not at or kept[at - 1].end <= n.start) and (at == len(kept) or n.end <= kept[at].start):
             kept.insert(at, n)
@@ -204,7 +244,7 @@ def find_licenses(docs: DataFrame, wordings: list[tuple[str, str]] = WORDINGS, m
                 notices = set(known.tags(text))
                 for start, block in blocks(text, reach):
                     notices.update(n._replace(start=start + n.start, end=start + n.end) for n in known.notices(block))
-                found += [(k, n.license, n.start, text[n.start : n.end], n.saved, n.changes) for n in closest(notices)]
+                found += [(k, n.license, n.start, text[n.start : n.end], n.saved, n.changes) for n in ranked(notices)]
             rows, *columns = zip(*found) if found else [()] * 6
             kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], names)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from rechargeflow.llm.licenses import TEMPLATES, find_licenses
+from rechargeflow.llm.licenses import TEMPLATES, WORDINGS, find_licenses
 from rechargeflow.llm.quality import grade_documents, train_quality_model
 
 
@@ -108,3 +108,26 @@ def test_long_wordings_are_found_whole(spark):
     docs = spark.createDataFrame([(1, f"Before. {wording} After.")], "doc_id long, text string")
     found = find_licenses(docs, wordings=[("Long-1.0", wording)]).collect()
     assert [(r.license, r.changed_words) for r in found] == [("Long-1.0", 0)] and found[0].block.endswith("ends here")
+
+
+def test_short_notices(spark):
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""
+    texts = {
+        "License: MIT": ["MIT"], "The tool is MIT licensed.": ["MIT"], "released under GPLv3": ["GPL-3.0"], "Distributed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        isc: ["ISC"], "released under pressure, by licence of the mit": [],
+    }
+    assert licences(spark, texts) == list(texts.values())
+
+
+def test_every_wording_among_others(spark):
+    """Each text holds three wordings between other words; the right licences come out, in their order."""
+    rng = random.Random(8)
+    words = "the of and river house data model quick paper shows result under terms work this is".split()
+    prose = lambda: " ".join(rng.choices(words, k=rng.randrange(20, 200)))
+    planted = [[wording, *rng.choices(WORDINGS, k=2)] for wording in WORDINGS]
+    texts = [prose() + ".\n" + "\n".join(f"{text}\n{prose()}." for _, text in three) for three in planted]
+    assert licences(spark, texts) == [[name for name, _ in three] for three in planted]

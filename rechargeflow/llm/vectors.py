@@ -4,11 +4,15 @@ Vectors lie in inverted lists, one for each label and coarse centroid, with the
 rest towards the centroid coded in subspaces. A search adds up distances from
 tables for each code and computes the exact cosine for what is left.
 
-Nothing is missed. On the unit sphere a cosine of c is a distance r with
-r**2 = 2 - 2c. A vector can only be within r of a list if it is within r of the
-plane that separates the list's centroid from its own, so it probes those lists.
-A code's error e is stored with it; by the triangle inequality, table distances
-above r + e rule a vector out.
+A coarse centroid joins two centres, one for each half of the dimensions. With k
+centres a half there are k**2 lists, so their number keeps up with the rows while
+finding a vector's own list costs only 2k distances.
+
+On the unit sphere a cosine of c is a distance r with r**2 = 2 - 2c. A vector can
+only be within r of a list if it is within r of the plane that separates the list's
+centroid from its own. Of those lists it probes the nearest, or all of them on
+request; then nothing is missed. A code's error e is stored with it; by the triangle
+inequality, table distances above r + e rule a vector out.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def k_means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
         size = np.bincount(own, minlength=len(centres))
         total = np.zeros_like(centres)
         np.add.at(total, own, x)
-        centres[size > 0] = total[size > 0] / size[size > 0, None]
+        centres = total[size > 0] / size[size > 0, None]
     return centres
 
 
@@ -49,34 +53,56 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class Quantiser:
-    """Coarse centroids, and a codebook of residuals for each subspace."""
+    """Coarse centres for each half of the dimensions, and a codebook of residuals for each subspace."""
 
     def __init__(self, sample: np.ndarray, lists: int, subspaces: int = 8, codes: int = 64):
-        self.coarse = k_means(sample, lists)
-        rest = sample - self.coarse[nearest(sample, self.coarse)]
+        self.halves = np.array_split(np.arange(sample.shape[1]), 2)
+        self.centres = [k_means(sample[:, half], int(np.ceil(np.sqrt(lists)))) for half in self.halves]
+        rest = sample - self.centroids(self.cells(sample))
         self.cuts = np.array_split(np.arange(sample.shape[1]), min(subspaces, sample.shape[1]))
         self.books = [k_means(rest[:, cut], codes) for cut in self.cuts]
 
+    def cells(self, x: np.ndarray) -> np.ndarray:
+        """The list of each row."""
+        first, second = (nearest(x[:, half], centres) for half, centres in zip(self.halves, self.centres))
+        return first * len(self.centres[1]) + second
+
+    def centroids(self, cells: np.ndarray) -> np.ndarray:
+        first, second = np.divmod(cells, len(self.centres[1]))
+        return np.concatenate([self.centres[0][first], self.centres[1][second]], axis=-1)
+
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row its list, its codes and the distance between it and what they stand for."""
-        own = nearest(x, self.coarse)
-        rest = x - self.coarse[own]
+        own = self.cells(x)
+        rest = x - self.centroids(own)
         codes = np.stack([nearest(rest[:, cut], book) for cut, book in zip(self.cuts, self.books)], axis=1)
         back = np.concatenate([book[codes[:, s]] for s, book in enumerate(self.books)], axis=1)
         return own, codes.astype(np.uint8), np.linalg.norm(rest - back, axis=1)
 
-    def probes(self, x: np.ndarray, own: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and lists that can hold something within ``radius`` of the row."""
-        norms = (self.coarse**2).sum(axis=1)
-        gap = norms - 2 * x @ self.coarse.T
-        gap = gap - gap[np.arange(len(x)), own][:, None]
+    def probes(self, x: np.ndarray, own: np.ndarray, radius: float, most: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and the lists, at most the ``most`` nearest, that can hold something within ``radius`` of the row."""
+        order, gaps, between = [], [], []
+        for half, centres, mine in zip(self.halves, self.centres, np.divmod(own, len(self.centres[1]))):
+            norms = (centres**2).sum(axis=1)
+            gap = norms - 2 * x[:, half] @ centres.T
+            gap -= gap[np.arange(len(x)), mine][:, None]
+            apart = norms[mine][:, None] + norms - 2 * centres[mine] @ centres.T
+            # The nearest pairs of centres are made of each half's nearest.
+            order.append(np.argsort(gap, axis=1, kind="stable")[:, :most])
+            gaps.append(np.take_along_axis(gap, order[-1], axis=1))
+            between.append(np.take_along_axis(apart, order[-1], axis=1))
+        pairs = lambda a, b: (a[:, :, None] + b[:, None, :]).reshape(len(x), -1)
+        gap, cell = pairs(*gaps), pairs(order[0] * len(self.centres[1]), order[1])
         # Between centroids that nearly coincide rounding counts, so a little is added.
-        between = np.sqrt(np.maximum(norms[own][:, None] + norms - 2 * self.coarse[own] @ self.coarse.T, 0)) + 1e-7
-        return np.nonzero(gap <= 2 * (radius + 1e-6) * between + 1e-9)
+        near = gap <= 2 * (radius + 1e-6) * (np.sqrt(np.maximum(pairs(*between), 0)) + 1e-7) + 1e-9
+        if most is not None and gap.shape[1] > most:
+            near &= gap <= np.partition(gap, most - 1, axis=1)[:, most - 1 : most]
+        row, column = np.nonzero(near)
+        return row, cell[row, column]
 
     def table_distances(self, x: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Distances between the rows and the coded members of one list, by table lookup."""
-        rest = x - self.coarse[cell]
+        rest = x - self.centroids(np.array(cell))
         total = np.zeros((len(x), len(codes)))
         for s, (cut, book) in enumerate(zip(self.cuts, self.books)):
             table = ((rest[:, None, cut] - book[None]) ** 2).sum(axis=2)
@@ -84,7 +110,7 @@ class Quantiser:
         return np.sqrt(np.maximum(total, 0))
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, rows_per_list: int = 500, most_lists: int = 1024, sample_size: int = 10_000) -> DataFrame:
+def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, rows_per_list: int = 500, most_probes: int | None = 16, sample_size: int = 10_000) -> DataFrame:
     """Link vectors of equal label with a cosine of at least ``min_cosine``.
 
     ``vectors``: vec_id, embedding (array of numbers), label. Returns one row for
@@ -94,7 +120,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, rows_per_list: in
     holds null or non-finite components; it is then its own component. Vectors of
     different lengths never link. Equal vectors are searched once and counted each.
 
-    The quantiser is fitted on at most ``sample_size`` vectors; this affects only speed.
+    Each vector is compared with those in the ``most_probes`` lists nearest to it, so the work
+    grows with the rows; a few links across more distant lists can be missed. None searches every
+    list within reach and misses nothing. The quantiser is fitted on at most ``sample_size`` vectors.
     """
     number = F.col("embedding").cast("array<double>")
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
@@ -105,7 +133,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, rows_per_list: in
     classes = stored(rows.where("usable").groupBy("label", "v").agg(F.min("vec_id").alias("item"), F.count("*").alias("copies"), F.size("v").alias("width")))
     links = None
     for width, count in [(r["width"], r["count"]) for r in classes.groupBy("width").count().collect()]:
-        found = links_of_width(classes.where(F.col("width") == width), count, min_cosine, min(most_lists, 1 + count // rows_per_list), sample_size)
+        found = links_of_width(classes.where(F.col("width") == width), count, min_cosine, 1 + count // rows_per_list, most_probes, sample_size)
         links = found if links is None else links.unionByName(found)
     if links is None:
         return alone
@@ -121,19 +149,22 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, rows_per_list: in
     return linked.unionByName(alone)
 
 
-def links_of_width(classes: DataFrame, count: int, min_cosine: float, lists: int, sample_size: int) -> DataFrame:
+def links_of_width(classes: DataFrame, count: int, min_cosine: float, lists: int, most_probes: int | None, sample_size: int) -> DataFrame:
     """Rows (a, null, n): n vectors in other classes link with class a. Rows (a, b, null): links that connect the classes."""
     sample = classes.orderBy(F.xxhash64("item")).limit(sample_size).select("v").toPandas()["v"]
     quantiser = Quantiser(unit(np.stack(sample.to_list())), lists)
     radius = float(np.sqrt(2 - 2 * min_cosine))
 
+    # An unlimited search looks at every list for each row.
+    step = 512 if most_probes else max(1, min(512, 2**20 // lists))
+
     def place(batches: Iterator[pd.DataFrame], searching: bool) -> Iterator[pd.DataFrame]:
         for whole in batches:
-            for k in range(0, len(whole), 512):
-                df = whole.iloc[k : k + 512]
+            for k in range(0, len(whole), step):
+                df = whole.iloc[k : k + step]
                 x = unit(np.stack(df["v"].to_list()))
                 own, codes, error = quantiser.encode(x)
-                row, cell = quantiser.probes(x, own, radius) if searching else (np.arange(len(x)), own)
+                row, cell = quantiser.probes(x, own, radius, most_probes) if searching else (np.arange(len(x)), own)
                 yield pd.DataFrame({"label": df["label"].to_numpy()[row], "cell": cell, "item": df["item"].to_numpy()[row], "copies": df["copies"].to_numpy()[row], "x": [x[r].tobytes() for r in row], "codes": [codes[r].tobytes() for r in row], "error": error[row]})
 
     label = classes.schema["label"].dataType.simpleString()

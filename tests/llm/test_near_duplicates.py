@@ -6,7 +6,7 @@ import xxhash
 
 from rechargeflow.llm.components import connected_components
 from rechargeflow.llm.simhash import allot_thresholds, near_fingerprints, simhash, simhash_groups
-from rechargeflow.llm.vectors import near_vectors
+from rechargeflow.llm.vectors import Quantiser, near_vectors, unit
 
 
 def components(nodes, linked):
@@ -98,3 +98,36 @@ def test_vectors_match_all_pairs(spark):
         i = r["vec_id"]
         assert (r["component_id"], r["kept"]) == (expected[i], expected[i] == i)
         assert r["n_links"] == sum(linked(i, j) for j in label if j != i)
+
+
+def test_links_among_many_lists(spark):
+    """Every second vector lies barely within the distance of the one before it."""
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(1500, 24))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away = rng.normal(size=base.shape)
+    away -= (away * base).sum(axis=1, keepdims=True) * base
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.stack([base, 0.982 * base + np.sqrt(1 - 0.982**2) * away], axis=1).reshape(-1, 24)
+    table = spark.createDataFrame([(k, v.tolist(), "a") for k, v in enumerate(x)], "vec_id long, embedding array<double>, label string")
+    linked = lambda **limits: sum(r["n_links"] for r in near_vectors(table, rows_per_list=10, **limits).collect())
+    expected = int((x @ x.T >= 0.98).sum()) - len(x)
+    assert expected >= 3000
+    assert linked(most_probes=None) == expected
+    assert 0.9 * expected <= linked() <= expected
+
+
+def test_lists_grow_with_the_rows_and_probes_do_not():
+    rng = np.random.default_rng(5)
+    x = unit(rng.normal(size=(4000, 16)))
+    for lists in (4, 100, 900):
+        quantiser = Quantiser(x, lists)
+        own = quantiser.encode(x)[0]
+        row, _ = quantiser.probes(x[:500], own[:500], 0.2, 16)
+        assert len(np.unique(own)) > lists / 2 and np.bincount(row).max() <= 16
+
+
+def test_vectors_of_one_dimension_and_no_rows(spark):
+    table = spark.createDataFrame([(1, [2.0], 1), (2, [5.0], 1), (3, [-1.0], 1)], "vec_id long, embedding array<double>, label int")
+    assert {r["vec_id"]: r["component_id"] for r in near_vectors(table, rows_per_list=1).collect()} == {1: 1, 2: 1, 3: 3}
+    assert near_vectors(table.limit(0)).count() == 0

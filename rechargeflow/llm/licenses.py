@@ -48,7 +48,7 @@ SHORT_NAMES = [
     ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-2-Clause", "BSD-2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("BSD-3-Clause", "BSD-3-Clause"),
     *((f"{kind}-{version}.0", form.format(kind, version)) for kind, version in [("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3)] for form in ("{}v{}", "{} v{}", "{}-{}.0")),
 ]
-PHRASES = ["License: {}", "{} licensed", "licensed under {}", "licensed under the {}", "released under {}", "released under the {}"]
+PHRASES = ["License: {}", "{} licensed", *(f"{verb} under {the}{{}}" for verb in ("licensed", "released", "distributed") for the in ("", "the "))]
 #: More wordings: standard file headers, and from the licences' own texts the title or the passage that tells them apart.
 WORDINGS = [
     *TEMPLATES.items(),
@@ -72,7 +72,7 @@ WORDINGS = [
     *((name, phrase.format(short)) for name, short in SHORT_NAMES for phrase in PHRASES),
 ]
 #: Every template has one of these words.
-CUES = ["license", "licence", "public domain", "copyright", "written permission", "released under", "creative commons"]
+CUES = ["license", "licence", "public domain", "copyright", "written permission", "released under", "distributed under", "creative commons"]
 CUE = re.compile("|".join(CUES), re.IGNORECASE)
 WORDS = re.compile(r"[\w.+-]*\w")
 VERSION = re.compile(r"v?(\d+)(\.0)?")

@@ -86,12 +86,13 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, sample_size: int = 4000) -> LanguageModel:
-    """Learn from ``labelled`` (doc_id, text, lang).
+    """Learn from the columns text and lang of ``labelled``.
 
     The IDF counts all its texts. The weights are fitted on about ``sample_size``
-    whole texts, an equal number of each language as far as there are enough.
+    whole texts, an equal number of each language as far as there are enough. Copies
+    of a text are in that sample once.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
 
@@ -110,20 +111,22 @@ def train_language_model(labelled: DataFrame, sample_size: int = 4000) -> Langua
     if not languages:
         return model
 
-    order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    order = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.create_map(*chain.from_iterable((F.lit(k), F.lit(1e6 * sample_size / len(languages) / n)) for k, n in sizes.items()))
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             buckets, values = [], []
-            for text in b.column(1):
+            for text in b.column(2):
                 counts = ngram_counts(text.as_py())
                 at = np.flatnonzero(counts)
                 buckets.append(at.astype(np.int32).tobytes())
                 values.append(counts[at].astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(buckets, pa.binary()), pa.array(values, pa.binary())], ["lang", "buckets", "counts"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(buckets, pa.binary()), pa.array(values, pa.binary())], ["place", "lang", "buckets", "counts"])
 
-    sample = labelled.where(order < share[F.col("lang")]).orderBy(order).limit(2 * sample_size).select("lang", "text").mapInArrow(sparse, "lang string, buckets binary, counts binary").toPandas()
+    chosen = labelled.where(order < share[F.col("lang")]).dropDuplicates(["lang", "text"]).select(order.alias("place"), "lang", "text")
+    counted = chosen.mapInArrow(sparse, "place long, lang string, buckets binary, counts binary")
+    sample = counted.orderBy("place", "lang").limit(2 * sample_size).toPandas()
     sample = sample.sample(frac=1, random_state=1)
     rows = []
     for buckets, counts in zip(sample["buckets"], sample["counts"]):
@@ -140,8 +143,9 @@ def train_language_model(labelled: DataFrame, sample_size: int = 4000) -> Langua
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` with lang_pred and score (0 to 1), the probability of that language, as further columns.
 
-    A text without letters, or null, is ``und`` with score 0.
+    A text without letters, or null, is ``und`` with score 0. Columns of ``docs`` that have these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     place = docs.columns.index("text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

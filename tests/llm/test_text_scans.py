@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from rechargeflow.llm.decontaminate import find_contained_items
-from rechargeflow.llm.language import identify_languages
+from rechargeflow.llm.language import identify_languages, predict_language, train_language_model
 from rechargeflow.llm.secrets import base_spans, confirmed_spans, find_secrets, redact, redact_secrets
 
 
@@ -154,3 +154,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     unlabelled = identify_languages(docs.limit(0)).collect() + identify_languages(docs.where("doc_id = 1004")).collect()
     assert [r["lang_pred"] for r in unlabelled] == ["und"]
+
+
+def test_copies_and_columns_of_the_same_names(spark):
+    """Copies of one text don't crowd out the other language, and older predictions are replaced."""
+    rows = [(f"wat een mooie dag {k}", "nl") for k in range(40)] + [(f"what a lovely day {k}", "en") for k in range(40)] + [("what a lovely day 7", "en")] * 500
+    docs = spark.createDataFrame(rows, "text string, lang string").selectExpr("*", "'old' as lang_pred", "7 as Score")
+    got = predict_language(docs, train_language_model(docs))
+    assert got.columns == ["text", "lang", "lang_pred", "score"]
+    assert got.where("lang_pred = lang and score <= 1").count() == len(rows)

@@ -22,7 +22,8 @@ def _delays(block: int) -> Callable:
     def of_block(key: tuple, records: pd.DataFrame, batches: pd.DataFrame) -> pd.DataFrame:
         topic, partition, number = key
         first = number * block
-        found = [pd.DataFrame({"group_id": [], "day": [], "done": [], "misdated": [], "waited_us": [], "longest_us": []})]
+        # Stands for blocks that no batch has reached. Its columns can't be numbers, which don't turn into text ones.
+        found = [pd.DataFrame(columns=["group_id", "day", "done", "misdated", "waited_us", "longest_us"], dtype=object)]
         for group, own in batches.groupby("group_id"):
             # For each offset, when it was first done: later batches are written first, earlier ones over them.
             done = np.full(block, -1, np.int64)

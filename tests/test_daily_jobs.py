@@ -55,6 +55,15 @@ def test_delays_do_not_depend_on_the_block_size(spark):
         assert found["h"][4:] == (10, 10, 0, None, None) and len(found) == 2
 
 
+def test_blocks_that_no_batch_has_reached_count_as_unread(spark):
+    log = bus_log(spark, [None] * 12)
+    commits = spark.createDataFrame(
+        [("g", 1, "topup.notify", 0, 0, 3, T0 + dt.timedelta(seconds=9))],
+        "group_id string, batch_id long, topic string, `partition` int, from_offset long, until_offset long, committed_at timestamp",
+    )
+    assert rows(commit_delay.commit_delay(log, commits, block=4)) == [("g", "topup.notify", 0, "20170412", 12, 9, 0, 8.0, 9.0)]
+
+
 def test_store_runs_follow_each_other(spark, tmp_path):
     def run(day, lines, store):
         store.run(fact_table(bus_log(spark, lines)), day)

@@ -103,6 +103,20 @@ def test_running_buckets_and_watermark(spark, tmp_path):
     assert [(r[1], r[2], r[3]) for r in got] == [("03", "00", 2), ("03", "01", 0), ("03", "05", 1), ("23", "59", 1)]
 
 
+def test_bucket_state_has_few_partitions(spark, tmp_path):
+    drop(bus_log(spark, GOLDEN), tmp_path / "src", "log")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        buckets = BucketUpdates(spark, str(tmp_path / "buckets"), ("day", "hour", "minute"))
+        buckets.start(watermarked_minute_rows(fact_table(stream_bus_table(spark, str(tmp_path / "src")))), trigger=None).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(tmp_path / "buckets/checkpoint/state/0") if d.isdigit()]) == 8
+    assert sum(r.succ for r in buckets.latest(("day", "hour", "minute", "succ", "money")).collect()) == 6
+
+
 def test_daily_success_counter(spark, tmp_path):
     src = str(tmp_path / "src")
     stage = str(tmp_path / "stage")
